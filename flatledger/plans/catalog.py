@@ -9,13 +9,18 @@ dashboard queries share one report selection, `REPORT_SELECTION`.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import addresses, changes, feed, history, market, regions, selection
 from ..operators import facts as fact_views
 from ..operators.selection import Selection
+from ..session import scratch_path
+from ..sources import store
 from ..sources import tables as t
+from ..sources.tables import read_fact_table
+from . import jobs
 
 # The selection the dashboard queries report on: the year before mid-December
 # 2024, for the common flat types.  Months after as_of (January 2025) stay in
@@ -73,8 +78,23 @@ def quarantine_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.quarantine_history_rows(history_table(spark, tables_dir))
 
 
-def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts(spark, tables_dir)
+def bulk_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the bulk load into a fresh folder and read the fact table back."""
+    fact_path, _ = _bulk_loaded(spark, tables_dir)
+    return read_fact_table(spark, fact_path)
+
+
+def _bulk_loaded(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    root = scratch_path(spark, "bulk_load")
+    fact_path, quarantine_path = os.path.join(root, "facts"), os.path.join(root, "quarantine")
+    jobs.bulk_load(history_table(spark, tables_dir), fact_path, quarantine_path)
+    return fact_path, quarantine_path
+
+
+def write_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table to a fresh folder and read it back."""
+    path = scratch_path(spark, "fact_table")
+    return store.write_and_read_back(spark, facts(spark, tables_dir), path)
 
 
 def history_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +224,12 @@ def period_comparison_all_periods(spark: SparkSession, tables_dir: str) -> DataF
 # --- regions ----------------------------------------------------------------
 
 def seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regions.seed_dimensions(towns(spark, tables_dir), planning_areas(spark, tables_dir))
+    """Write both name lists as tables and read them back as one listing."""
+    out = scratch_path(spark, "dimensions")
+    jobs.seed_dimensions(towns(spark, tables_dir), planning_areas(spark, tables_dir), out)
+    return regions.seed_dimensions(
+        spark.read.parquet(os.path.join(out, "towns")), spark.read.parquet(os.path.join(out, "planning_areas"))
+    )
 
 
 def sales_by_town_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,6 +296,18 @@ def parse_geocode_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.parse_geocode_responses(responses(spark, tables_dir))
 
 
+def address_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export distinct addresses as CSV; returns the exported rows with the address."""
+    path = scratch_path(spark, "addresses_csv")
+    return jobs.export_addresses(facts(spark, tables_dir), path)
+
+
+def geocode_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export distinct addresses with stored positions as CSV; returns the rows."""
+    path = scratch_path(spark, "geocoded_csv")
+    return jobs.export_geocoded_addresses(facts(spark, tables_dir), responses(spark, tables_dir), path)
+
+
 def pending_geocode_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return addresses.pending_geocode_queries(facts(spark, tables_dir), responses(spark, tables_dir))
 
@@ -339,3 +376,31 @@ def delete_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.delete_misses(facts(spark, tables_dir), requests(spark, tables_dir))
+
+
+def apply_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load, apply the change requests into a new table and read it back."""
+    fact_path, _ = _bulk_loaded(spark, tables_dir)
+    root = scratch_path(spark, "changed")
+    out, rejects = os.path.join(root, "facts"), os.path.join(root, "rejects")
+    jobs.apply_change_requests(spark, fact_path, requests(spark, tables_dir), out, rejects)
+    return read_fact_table(spark, out)
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load, then ingest newer feed records into a new table and read it back."""
+    fact_path, _ = _bulk_loaded(spark, tables_dir)
+    out = scratch_path(spark, "ingested")
+    jobs.incremental_ingest(spark, fact_path, pages(spark, tables_dir), out)
+    return read_fact_table(spark, out)
+
+
+def keyed_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the fact table, then the typed feed, to a file-backed keyed store.
+
+    Feed records whose key is already stored overwrite the stored row.
+    """
+    kv = store.KeyedStore(spark, scratch_path(spark, "keyed_store"))
+    kv.append(facts(spark, tables_dir))
+    kv.append(feed.normalize_feed_records(pages(spark, tables_dir)))
+    return kv.read()
