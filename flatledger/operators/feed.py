@@ -51,10 +51,14 @@ def _explode_records(fetches: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def unpack_records(fetches: DataFrame) -> DataFrame:
+    """One row per record of the given good fetches, with offset and fetch time."""
+    return _explode_records(fetches, "page_offset", "fetched_at")
+
+
 def unpack_feed_pages(pages: DataFrame) -> DataFrame:
     """One row per record of every good fetch; repeated fetches stay repeated."""
-    fetches = parsed_fetches(pages.dropDuplicates(FETCH_ID)).where("good")
-    return _explode_records(fetches, "page_offset", "fetched_at")
+    return unpack_records(parsed_fetches(pages.dropDuplicates(FETCH_ID)).where("good"))
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
@@ -134,11 +138,12 @@ def _required(col: Column, what: str) -> Column:
     return F.when(col.isNull(), F.raise_error(F.lit(f"feed record lacks {what}"))).otherwise(col)
 
 
-def type_records(records: DataFrame) -> DataFrame:
+def type_records(records: DataFrame, *keep: str) -> DataFrame:
     """Type raw feed records into the 12 fact columns, failing on bad input.
 
     `record_id` becomes transaction_id; `YYYY-MM` becomes the month's first
     day; area, lease year and price are cast; other text stays exact.
+    Columns named in `keep` are carried through unchanged.
     """
     month_text = F.col("month")
     month = F.when(
@@ -163,16 +168,18 @@ def type_records(records: DataFrame) -> DataFrame:
         ),
         "remaining_lease",
         numbers.strict_cast(F.col("resale_price"), "double", "resale_price").alias("resale_price"),
+        *keep,
     )
 
 
-def _latest_per_record(records: DataFrame) -> DataFrame:
+def latest_per_record(records: DataFrame, keep_order: bool = False) -> DataFrame:
     """Keep, per record id, the values of its latest fetch (then greatest offset).
 
     A hash aggregation with partial aggregation: refetched records collapse
-    map-side before the shuffle on id.
+    map-side before the shuffle on id.  With `keep_order` the winning fetch
+    time and offset are kept too.
     """
-    carried = ["record_id"] + FEED_TEXT_FIELDS
+    carried = ["record_id"] + FEED_TEXT_FIELDS + (FETCH_ID if keep_order else [])
     merged = records.groupBy("record_id").agg(
         F.max_by(F.struct(*carried), F.struct("fetched_at", "page_offset")).alias("r")
     )
@@ -181,8 +188,7 @@ def _latest_per_record(records: DataFrame) -> DataFrame:
 
 def normalize_feed_records(pages: DataFrame) -> DataFrame:
     """Typed records of each page's latest good fetch, one row per id."""
-    records = _explode_records(latest_good_fetches(pages), "page_offset", "fetched_at")
-    return type_records(_latest_per_record(records))
+    return type_records(latest_per_record(unpack_records(latest_good_fetches(pages))))
 
 
 def high_water_mark(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -204,7 +210,9 @@ def new_feed_records(facts: DataFrame, pages: DataFrame) -> DataFrame:
     return normalize_feed_records(pages).where(F.col("transaction_id") > latest_id(facts))
 
 
-def records_to_ingest(pages: DataFrame, mark: Column, page_size: int = PAGE_SIZE) -> DataFrame:
+def records_to_ingest(
+    pages: DataFrame, mark: Column, page_size: int = PAGE_SIZE, keep_order: bool = False
+) -> DataFrame:
     """Typed records an incremental load takes above a high-water mark.
 
     Pages from the mark's page onwards are read, every page is filtered by
@@ -212,8 +220,9 @@ def records_to_ingest(pages: DataFrame, mark: Column, page_size: int = PAGE_SIZE
     """
     start = mark - F.pmod(mark, F.lit(page_size))
     fetches = parsed_fetches(pages.where(F.col("page_offset") >= start)).where("good")
-    records = _explode_records(fetches, "page_offset", "fetched_at").where(F.col("record_id") > mark)
-    return type_records(_latest_per_record(records))
+    records = unpack_records(fetches).where(F.col("record_id") > mark)
+    latest = latest_per_record(records, keep_order)
+    return type_records(latest, *(FETCH_ID if keep_order else []))
 
 
 def late_feed_records(records: DataFrame, buckets: int = 1024) -> DataFrame:

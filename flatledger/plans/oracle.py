@@ -23,6 +23,7 @@ SHARED_CTES = ["fact_table", "selection", "feed_records", "geocode_answers", "ch
 SAME_AS = {
     "streaming_ingest": "incremental_ingest",
     "write_fact_table": "bulk_load_history",
+    "keyed_store_append": "upsert_transactions",
 }
 
 

@@ -1,0 +1,123 @@
+"""Incremental ingest as a restartable Structured Streaming query.
+
+Landed API pages are read as a file stream.  The high-water mark and start
+offset are taken from the base fact table when the stream first starts and
+kept beside the checkpoint, so a restart reuses them.  Each micro-batch keeps
+good fetches at or after the start offset, records above the mark, types them
+(failing the batch on a bad record) and lands them in a change log folder
+named by the batch id.  Writing a batch replaces its folder, so a replayed
+batch changes nothing, and the checkpoint makes a restart resume after the
+last committed batch.
+
+The fact table is then the base table with the change log upserted on the
+sale key, each record taking the values of its latest fetch across all
+batches.  That equals applying the batches one by one in fetch order, and
+equals the batch ingest of the same pages.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from ..operators import changes, feed
+from ..schema import FACT_COLUMNS
+from ..sources.store import write_fact_table
+from ..sources.tables import read_fact_table
+
+FEED_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def stream_mark(spark: SparkSession, fact_path: str, state_dir: str) -> tuple[int, int]:
+    """(latest_id, start_offset) fixed at the stream's first start."""
+    path = os.path.join(state_dir, "mark")
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        feed.high_water_mark(read_fact_table(spark, fact_path)).write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path)
+    row = stored.first()
+    return int(row["latest_id"]), int(row["start_offset"])
+
+
+def batch_records(batch: DataFrame, latest_id: int) -> DataFrame:
+    """Typed records a micro-batch contributes, with their fetch order."""
+    return feed.records_to_ingest(batch, F.lit(latest_id), keep_order=True)
+
+
+def changes_path(state_dir: str) -> str:
+    return os.path.join(state_dir, "changes")
+
+
+def start_ingest_stream(
+    spark: SparkSession,
+    fact_path: str,
+    landing_path: str,
+    state_dir: str,
+    max_files_per_trigger: int | None = None,
+):
+    """Start the stream over `landing_path`; process what is there, then stop."""
+    latest_id, _ = stream_mark(spark, fact_path, state_dir)
+    log = changes_path(state_dir)
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch_records(batch, latest_id)
+            .write.mode("overwrite")
+            .parquet(os.path.join(log, f"batch_id={batch_id}"))
+        )
+
+    reader = spark.readStream.schema(FEED_PAGES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (
+        reader.parquet(landing_path)
+        .writeStream.foreachBatch(land_batch)
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def current_fact_table(spark: SparkSession, fact_path: str, state_dir: str) -> DataFrame:
+    """The base table with every landed change upserted, latest fetch first."""
+    base = read_fact_table(spark, fact_path)
+    landed = _read_or_none(spark, changes_path(state_dir))
+    if landed is None:
+        return base
+    latest = landed.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*FACT_COLUMNS), F.struct("fetched_at", "page_offset", "batch_id")).alias("x")
+    ).select("x.*")
+    return changes.upsert(base, latest)
+
+
+def run_streaming_ingest(
+    spark: SparkSession,
+    fact_path: str,
+    landing_path: str,
+    state_dir: str,
+    output_path: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Run the stream to the end of the landed pages and write the fact table."""
+    query = start_ingest_stream(spark, fact_path, landing_path, state_dir, max_files_per_trigger)
+    query.awaitTermination()
+    write_fact_table(current_fact_table(spark, fact_path, state_dir), output_path)
+    return read_fact_table(spark, output_path)
