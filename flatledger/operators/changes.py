@@ -28,12 +28,12 @@ def upsert(base: DataFrame, changes: DataFrame) -> DataFrame:
     """
     changes = changes.select(*FACT_COLUMNS)
     kept = base.select(*FACT_COLUMNS).join(changes.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(changes)
+    return kept.select(*FACT_COLUMNS).unionByName(changes)
 
 
 def delete(base: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of `base` whose full key is not among `keys`; unknown keys are no-ops."""
-    return base.join(keys.select(*KEY).distinct(), KEY, "left_anti")
+    return base.join(keys.select(*KEY).distinct(), KEY, "left_anti").select(*base.columns)
 
 
 def reject_reason(requests: DataFrame) -> Column:
@@ -113,6 +113,6 @@ def last_request_per_key(requests: DataFrame) -> DataFrame:
 def apply_change_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """The fact table after applying valid requests in request order."""
     last = last_request_per_key(requests)
-    untouched = facts.select(*FACT_COLUMNS).join(last.select(*KEY), KEY, "left_anti")
+    untouched = facts.select(*FACT_COLUMNS).join(last.select(*KEY), KEY, "left_anti").select(*FACT_COLUMNS)
     upserted = last.where(F.col("action") == "upsert").select(*FACT_COLUMNS)
     return untouched.unionByName(upserted)
