@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import json as fjson
 from ..functions import text
 from ..schema import KEY
+from .latest import latest_by
 
 # Relative standard deviation asked of the HyperLogLog++ sketch.  With 1%
 # standard error, the 5% bound promised for the estimates is five standard
@@ -102,9 +103,7 @@ def usable_answers(responses: DataFrame) -> DataFrame:
     parsed = parse_geocode_responses(responses).where(
         (F.col("http_status") == 200) & (F.col("feature_count") >= 1)
     )
-    return parsed.groupBy("query").agg(
-        F.max_by(F.struct("lat", "lon"), "fetched_at").alias("pos")
-    ).select("query", F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"))
+    return latest_by(parsed, ["query"], [F.desc("fetched_at")]).select("query", "lat", "lon")
 
 
 def pending_geocode_queries(facts: DataFrame, responses: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates
 from ..schema import FACT_COLUMNS, FLOOR_AREA_TYPE, KEY
+from .latest import latest_by
 
 ACTIONS = ("upsert", "delete")
 
@@ -101,13 +102,11 @@ def last_request_per_key(requests: DataFrame) -> DataFrame:
 
     Every valid request for a key is superseded by the last one: an upsert
     sets the row, a delete removes it, whatever came before.  So only the
-    last request per key matters, found with one partial aggregation.
+    last request per key matters.
     """
     carried = ["action"] + [c for c in FACT_COLUMNS if c not in KEY]
-    last = typed_requests(requests).groupBy(*KEY).agg(
-        F.max_by(F.struct(*carried), F.struct("requested_at", "request_id")).alias("r")
-    )
-    return last.select(*KEY, *[F.col("r")[c].alias(c) for c in carried])
+    last = latest_by(typed_requests(requests), KEY, [F.desc("requested_at"), F.desc("request_id")])
+    return last.select(*KEY, *carried)
 
 
 def apply_change_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:

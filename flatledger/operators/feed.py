@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions import dates, numbers
 from ..functions import json as fjson
 from ..schema import FACT_COLUMNS, FEED_TEXT_FIELDS, FLOOR_AREA_TYPE, KEY
+from .latest import latest_by
 
 PAGE_SIZE = 100
 
@@ -111,10 +112,15 @@ def feed_page_inventory(pages: DataFrame) -> DataFrame:
 
 
 def latest_good_fetches(pages: DataFrame) -> DataFrame:
-    """The latest good fetch of each page, with its records (copies collapse)."""
-    good = parsed_fetches(pages).where("good")
-    newest = Window.partitionBy("page_offset").orderBy(F.desc("fetched_at"))
-    return good.withColumn("rn", F.row_number().over(newest)).where("rn = 1").drop("rn")
+    """The latest good fetch of each page, with its records (copies collapse).
+
+    Fetches are hash-partitioned by page before their bodies are parsed: the
+    per-page window needs that partitioning anyway, and parsing after the
+    exchange spreads the JSON work over every task however few files the
+    pages were landed in.
+    """
+    good = parsed_fetches(pages.repartition("page_offset")).where("good")
+    return latest_by(good, ["page_offset"], [F.desc("fetched_at")])
 
 
 def feed_crawl_from_offset(pages: DataFrame, start: int = 0) -> DataFrame:
@@ -175,15 +181,12 @@ def type_records(records: DataFrame, *keep: str) -> DataFrame:
 def latest_per_record(records: DataFrame, keep_order: bool = False) -> DataFrame:
     """Keep, per record id, the values of its latest fetch (then greatest offset).
 
-    A hash aggregation with partial aggregation: refetched records collapse
-    map-side before the shuffle on id.  With `keep_order` the winning fetch
-    time and offset are kept too.
+    One exchange on the id.  With `keep_order` the winning fetch time and
+    offset are kept too.
     """
     carried = ["record_id"] + FEED_TEXT_FIELDS + (FETCH_ID if keep_order else [])
-    merged = records.groupBy("record_id").agg(
-        F.max_by(F.struct(*carried), F.struct("fetched_at", "page_offset")).alias("r")
-    )
-    return merged.select(*[F.col("r")[c].alias(c) for c in carried])
+    newest = latest_by(records, ["record_id"], [F.desc("fetched_at"), F.desc("page_offset")])
+    return newest.select(*carried)
 
 
 def normalize_feed_records(pages: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ Each export line is validated and typed by name.  Invalid lines are
 quarantined with the first rule they break.  Valid lines are merged on the
 sale key: the line with the latest export time wins, then the greatest file
 name, then the greatest line number, so reloading the same files always gives
-the same table.  The merge is one hash aggregation on the key with partial
-aggregation before the shuffle, which also collapses exactly repeated lines
-map-side.
+the same table.  The merge is one exchange on the key and a sort within each
+partition; exactly repeated lines tie and one of them is kept.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, numbers
 from ..schema import FACT_COLUMNS, KEY, VALUE_COLUMNS
+from .latest import latest_by
 
 LINE_ID = ["source_file", "line_no"]
 
@@ -82,12 +82,13 @@ def _winner_order() -> Column:
     return F.struct("exported_at", "source_file", "line_no")
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("exported_at"), F.desc("source_file"), F.desc("line_no")]
+
+
 def _merge_on_key(typed: DataFrame, keep_line: bool) -> DataFrame:
     carried = VALUE_COLUMNS + (LINE_ID if keep_line else [])
-    merged = typed.groupBy(*KEY).agg(
-        F.max_by(F.struct(*carried), _winner_order()).alias("w")
-    )
-    return merged.select(*KEY, *[F.col("w")[c].alias(c) for c in carried])
+    return latest_by(typed, KEY, _newest_first()).select(*KEY, *carried)
 
 
 def bulk_load_history(history: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schema import FACT_COLUMNS, KEY
+from ..operators.latest import latest_by
 from .tables import read_fact_table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
@@ -95,6 +96,4 @@ class KeyedStore:
         if self.format_name == CASSANDRA_FORMAT:
             return self.spark.read.format(CASSANDRA_FORMAT).options(**self.options).load().select(*FACT_COLUMNS)
         batches = self.spark.read.format(self.format_name).options(**self.options).load(self._batches())
-        values = [c for c in FACT_COLUMNS if c not in KEY]
-        latest = batches.groupBy(*KEY).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-        return latest.select(*KEY, *[F.col("v")[c].alias(c) for c in values]).select(*FACT_COLUMNS)
+        return latest_by(batches, KEY, [F.desc("batch")]).select(*FACT_COLUMNS)

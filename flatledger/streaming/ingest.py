@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ..operators import changes, feed
+from ..operators.latest import latest_by
 from ..schema import FACT_COLUMNS
 from ..sources.store import write_fact_table
 from ..sources.tables import read_fact_table
@@ -102,10 +103,8 @@ def current_fact_table(spark: SparkSession, fact_path: str, state_dir: str) -> D
     landed = _read_or_none(spark, changes_path(state_dir))
     if landed is None:
         return base
-    latest = landed.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*FACT_COLUMNS), F.struct("fetched_at", "page_offset", "batch_id")).alias("x")
-    ).select("x.*")
-    return changes.upsert(base, latest)
+    newest_first = [F.desc("fetched_at"), F.desc("page_offset"), F.desc("batch_id")]
+    return changes.upsert(base, latest_by(landed, ["transaction_id"], newest_first))
 
 
 def run_streaming_ingest(

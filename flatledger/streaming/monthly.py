@@ -2,85 +2,69 @@
 
 Each sale counts once however often its page is fetched, and a later fetch's
 values replace an earlier one's: if a refetch moves a sale to another month
-or town, the old pair loses one unit and the new pair gains one.
-
-State is kept per sale id with `applyInPandasWithState`: the month, town and
-fetch order of the values currently counted.  The stateful step emits only
-+1/-1 adjustments; each micro-batch sums its adjustments per (month, town)
-and lands them in a folder named by the batch id, so a replayed batch
-replaces, never doubles, its adjustments.  Current counts are the sums of all
-landed adjustments.
+or town, the sale counts only under the new pair.
+
+The stream keeps, in Spark's state store, the winning values of every sale
+id: a streaming aggregation on id with `max_by` over the fetch order, so the
+state is updated JVM-side with no per-key Python.  In update mode each
+micro-batch emits the ids whose winner changed; the batch lands them in a
+folder named by its batch id, so a replayed batch replaces, never doubles, its
+output, and the checkpoint makes a restart resume after the last committed
+batch.  Counts per (month, town) are the latest landed winner of every id,
+counted once.
+
+For large feeds, point `spark.sql.streaming.stateStore.providerClass` at the
+RocksDB provider so per-id state lives off the JVM heap.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import feed
-from ..shipping import ship_package
 from .ingest import FEED_PAGES_SCHEMA
 
-ADJUSTMENT_SCHEMA = "month date, town string, units bigint"
-STATE_SCHEMA = "fetched_at timestamp, page_offset bigint, month date, town string"
-
-
-def _adjust(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Move one sale's unit to the (month, town) of its latest fetch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["fetched_at", "page_offset"]).iloc[-1]
-    out = []
-    if state.exists:
-        fetched_at, page_offset, month, town = state.get
-        if (pd.Timestamp(fetched_at), page_offset) >= (pd.Timestamp(newest["fetched_at"]), newest["page_offset"]):
-            return
-        if (month, town) == (newest["month"], newest["town"]):
-            state.update((newest["fetched_at"], int(newest["page_offset"]), month, town))
-            return
-        out.append((month, town, -1))
-    out.append((newest["month"], newest["town"], 1))
-    state.update((newest["fetched_at"], int(newest["page_offset"]), newest["month"], newest["town"]))
-    yield pd.DataFrame(out, columns=["month", "town", "units"])
+WINNERS_SCHEMA = (
+    "transaction_id bigint, month date, town string, fetched_at timestamp, page_offset bigint, batch_id bigint"
+)
 
 
 def typed_feed_stream(pages: DataFrame) -> DataFrame:
-    """Typed (id, month, town) of every record of every good fetch."""
+    """Typed (id, month, town) of every record of every good fetch, with fetch order."""
     records = feed.unpack_records(feed.parsed_fetches(pages).where("good"))
     return feed.type_records(records, "fetched_at", "page_offset").select(
         "transaction_id", "month", "town", "fetched_at", "page_offset"
     )
 
 
-def adjustments_path(state_dir: str) -> str:
-    return os.path.join(state_dir, "adjustments")
+def winners_path(state_dir: str) -> str:
+    return os.path.join(state_dir, "winners")
 
 
 def start_monthly_units_stream(
     spark: SparkSession, landing_path: str, state_dir: str, max_files_per_trigger: int | None = None
 ):
-    ship_package()
     reader = spark.readStream.schema(FEED_PAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    adjustments = (
+    order = F.struct("fetched_at", "page_offset")
+    winners = (
         typed_feed_stream(reader.parquet(landing_path))
         .groupBy("transaction_id")
-        .applyInPandasWithState(_adjust, ADJUSTMENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .agg(F.max_by(F.struct("month", "town", "fetched_at", "page_offset"), order).alias("w"))
+        .select("transaction_id", "w.*")
     )
-    log = adjustments_path(state_dir)
+    log = winners_path(state_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("month", "town").agg(F.sum("units").alias("units"))
-        summed.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
     return (
-        adjustments.writeStream.foreachBatch(land_batch)
-        .outputMode("append")
+        winners.writeStream.foreachBatch(land_batch)
+        .outputMode("update")
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -88,10 +72,12 @@ def start_monthly_units_stream(
 
 
 def monthly_units(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current units sold per (month, town): the sum of landed adjustments."""
-    landed = spark.read.schema(ADJUSTMENT_SCHEMA + ", batch_id int").parquet(adjustments_path(state_dir))
-    totals = landed.groupBy("month", "town").agg(F.sum("units").cast("bigint").alias("units_sold"))
-    return totals.where(F.col("units_sold") > 0)
+    """Current units sold per (month, town) from the landed winners."""
+    landed = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path(state_dir))
+    latest = landed.groupBy("transaction_id").agg(
+        F.max_by(F.struct("month", "town"), F.struct("fetched_at", "page_offset", "batch_id")).alias("w")
+    )
+    return latest.groupBy("w.month", "w.town").agg(F.count(F.lit(1)).alias("units_sold"))
 
 
 def run_monthly_units(

@@ -61,7 +61,7 @@ def test_no_python_in_analytic_plans(spark, sf001):
 def test_bulk_load_merges_with_one_shuffle_on_the_key(spark, sf001):
     plan = plan_of(history.bulk_load_history(catalog.history_table(spark, sf001)))
     assert plan.count("Exchange hashpartitioning(") == 1
-    assert "partial_max_by" in plan
+    assert "Window [row_number()" in plan
 
 
 def test_quarantine_reason_order(spark):
