@@ -63,10 +63,10 @@ def unpack_feed_pages(pages: DataFrame) -> DataFrame:
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
-    """One light row per distinct fetch, partitioned by page offset.
+    """One light row per distinct fetch.
 
-    Bodies are parsed and dropped before the shuffle; the later grouping by
-    (offset, fetch time) and by offset both reuse the one partitioning.
+    Bodies are parsed and dropped before the shuffle, and exact copies of a
+    fetch collapse in each task before it (partial aggregation).
     """
     light = parsed_fetches(pages).select(
         "page_offset",
@@ -75,23 +75,26 @@ def _fetch_summary(pages: DataFrame) -> DataFrame:
         "good",
         F.size("records").alias("n_records"),
     )
-    return (
-        light.repartition("page_offset")
-        .groupBy(*FETCH_ID)
-        .agg(
-            F.first("http_status").alias("http_status"),
-            F.max("good").alias("good"),
-            F.max(F.when(F.col("good"), F.col("n_records"))).alias("n_records"),
-        )
+    return light.groupBy(*FETCH_ID).agg(
+        F.max("http_status").alias("http_status"),
+        F.max("good").alias("good"),
+        F.max(F.when(F.col("good"), F.col("n_records"))).alias("n_records"),
     )
 
 
 def feed_fetch_failures(pages: DataFrame) -> DataFrame:
-    """Failed fetches and whether a later fetch of the same page succeeded."""
-    per_page = Window.partitionBy("page_offset")
-    last_good = F.max(F.when(F.col("good"), F.col("fetched_at"))).over(per_page)
-    fetches = _fetch_summary(pages).withColumn("last_good", last_good)
-    return fetches.where(~F.col("good")).select(
+    """Failed fetches and whether a later fetch of the same page succeeded.
+
+    The latest good fetch per page is a partial aggregation (one row per
+    page), joined back to the failed fetches; neither step gathers all
+    fetches of one page in one task.
+    """
+    fetches = _fetch_summary(pages)
+    last_good = (
+        fetches.where("good").groupBy("page_offset").agg(F.max("fetched_at").alias("last_good"))
+    )
+    failed = fetches.where(~F.col("good"))
+    return failed.join(last_good, "page_offset", "left").select(
         "page_offset",
         "fetched_at",
         "http_status",
@@ -114,12 +117,12 @@ def feed_page_inventory(pages: DataFrame) -> DataFrame:
 def latest_good_fetches(pages: DataFrame) -> DataFrame:
     """The latest good fetch of each page, with its records (copies collapse).
 
-    Fetches are hash-partitioned by page before their bodies are parsed: the
-    per-page window needs that partitioning anyway, and parsing after the
-    exchange spreads the JSON work over every task however few files the
-    pages were landed in.
+    Bodies are parsed where they are scanned.  Each scan task keeps only its
+    newest fetch per page before the shuffle, so a page fetched very many
+    times (such as the end of the feed, polled repeatedly) never sends all its
+    fetches to one task.
     """
-    good = parsed_fetches(pages.repartition("page_offset")).where("good")
+    good = parsed_fetches(pages).where("good")
     return latest_by(good, ["page_offset"], [F.desc("fetched_at")])
 
 
@@ -228,7 +231,7 @@ def records_to_ingest(
     return type_records(latest, *(FETCH_ID if keep_order else []))
 
 
-def late_feed_records(records: DataFrame, buckets: int = 1024) -> DataFrame:
+def late_feed_records(records: DataFrame, buckets: int = 16384) -> DataFrame:
     """Records whose month is older than a month already seen at a smaller id.
 
     A running maximum over ids in a single global window would push every

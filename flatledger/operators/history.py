@@ -78,10 +78,6 @@ def quarantine_history_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> Column:
-    return F.struct("exported_at", "source_file", "line_no")
-
-
 def _newest_first() -> list[Column]:
     return [F.desc("exported_at"), F.desc("source_file"), F.desc("line_no")]
 
@@ -107,20 +103,20 @@ def history_revisions(history: DataFrame) -> DataFrame:
     """Keys whose valid lines carry two or more distinct sets of fact values.
 
     `versions` counts those distinct sets; the winning line is the one the
-    bulk load keeps.  One shuffle on the key serves both the distinct count and
-    the winner; exact repeats of a line change neither, so no separate
-    de-duplication pass is needed.
+    bulk load keeps.  Distinct value sets are found with partial aggregation,
+    so exact repeats of a line collapse before any shuffle, and both the
+    counts and the winners come out partitioned by the key, so joining them
+    needs no further exchange.
     """
-    per_key = valid_typed_lines(history).repartition(*KEY)
-    versions = per_key.groupBy(*KEY).agg(
-        F.count_distinct(F.struct(*FACT_COLUMNS)).alias("versions"),
-        F.max_by(F.struct(*LINE_ID), _winner_order()).alias("w"),
+    lines = valid_typed_lines(history)
+    versions = (
+        lines.select(*FACT_COLUMNS).distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("versions"))
+    )
+    winners = latest_by(lines, KEY, _newest_first()).select(
+        *KEY, F.col("source_file").alias("winning_file"), F.col("line_no").alias("winning_line")
     )
-    return versions.where(F.col("versions") >= 2).select(
-        *KEY,
-        "versions",
-        F.col("w.source_file").alias("winning_file"),
-        F.col("w.line_no").alias("winning_line"),
+    return versions.where(F.col("versions") >= 2).join(winners, KEY).select(
+        *KEY, "versions", "winning_file", "winning_line"
     )
 
 

@@ -248,6 +248,7 @@ def region_map_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_map_layer_all_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The map layer over every planning area instead of the town list."""
     counts = market.units_sold_by_town(facts(spark, tables_dir), REPORT_SELECTION)
     return regions.region_map_layer(counts, planning_areas(spark, tables_dir), boundaries(spark, tables_dir))
 

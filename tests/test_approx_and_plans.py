@@ -62,6 +62,10 @@ def test_bulk_load_merges_with_one_shuffle_on_the_key(spark, sf001):
     plan = plan_of(history.bulk_load_history(catalog.history_table(spark, sf001)))
     assert plan.count("Exchange hashpartitioning(") == 1
     assert "Window [row_number()" in plan
+    # Each scan task keeps only its first row per key before the shuffle, so a
+    # line copied many times never gathers in one task.
+    below_exchange = plan[plan.index("Exchange hashpartitioning(") :]
+    assert "WindowGroupLimit" in below_exchange
 
 
 def test_quarantine_reason_order(spark):

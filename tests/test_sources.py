@@ -111,3 +111,35 @@ def test_geocode_lookup(spark):
     assert pending == ["2 B ST, SINGAPORE"]
     parsed = {(r.http_status, r.feature_count) for r in addresses.parse_geocode_responses(answers).collect()}
     assert parsed == {(200, 1), (429, None), (200, 0)}
+
+
+def test_geojson_features(spark, tmp_dir):
+    import json
+
+    from flatledger.operators import regions
+    from flatledger.sources.boundaries import read_geojson_features
+
+    # A made-up two-feature boundary map.
+    collection = {
+        "type": "FeatureCollection",
+        "features": [
+            {
+                "type": "Feature",
+                "properties": {"Name": "kml_1", "Description": "<th>PLN_AREA_N</th> <td>BEDOK</td>"},
+                "geometry": {"type": "Polygon", "coordinates": [[[1, 2, 0], [3, 4, 0]]]},
+            },
+            {
+                "type": "Feature",
+                "properties": {"Name": "kml_2", "Description": "no table"},
+                "geometry": {"type": "MultiPolygon", "coordinates": [[[[5, 6, 0]]]]},
+            },
+        ],
+    }
+    path = os.path.join(tmp_dir, "map.geojson")
+    with open(path, "w") as f:
+        json.dump(collection, f, indent=2)
+    features = read_geojson_features(spark, path)
+    names = {r.feature_name: r.area_name for r in regions.extract_area_names(features).collect()}
+    assert names == {"kml_1": "BEDOK", "kml_2": "no table"}
+    polys = {r.feature_name: r.polygons for r in regions.drop_z_coordinates(features).collect()}
+    assert polys == {"kml_1": [[[[1.0, 2.0], [3.0, 4.0]]]], "kml_2": [[[[5.0, 6.0]]]]}
