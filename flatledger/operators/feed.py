@@ -231,33 +231,49 @@ def records_to_ingest(
     return type_records(latest, *(FETCH_ID if keep_order else []))
 
 
-def late_feed_records(records: DataFrame, buckets: int = 16384) -> DataFrame:
+def late_feed_records(records: DataFrame, fanout: int = 4096) -> DataFrame:
     """Records whose month is older than a month already seen at a smaller id.
 
-    A running maximum over ids in a single global window would push every
-    record through one task.  Instead ids are cut into at most `buckets`
-    equal-width ranges between the smallest and largest id (both scalar
-    subqueries): one small aggregate gives each range's latest month, a
-    window over those few rows gives the latest month of all earlier ranges,
-    and a window partitioned by range finishes the running maximum inside it.
+    A running maximum over ids in one global window would push every record
+    through one task.  Instead the id range is cut twice: into `fanout`
+    coarse ranges, each cut again into `fanout` fine ranges.  The latest month
+    of every fine range is a partial aggregation; a window over the coarse
+    ranges (at most `fanout` rows) and a window per coarse range over its fine
+    ranges (at most `fanout` rows each) give the latest month before every
+    fine range; a window per fine range finishes the running maximum.  Ids
+    are unique, so a fine range never holds more than its width in rows, and
+    no task receives more than a bounded share however the ids cluster.
     """
     bounds = records.agg(
         F.struct(F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi"))
     ).scalar()
     lo, hi = bounds["lo"], bounds["hi"]
-    width = F.greatest(F.lit(1).cast("bigint"), F.ceil((hi - lo + 1) / F.lit(buckets)))
-    with_bucket = records.select(
+    span = hi - lo + 1
+    fine_width = F.greatest(F.lit(1).cast("bigint"), F.ceil(span / F.lit(fanout * fanout)))
+    with_range = records.select(
         "transaction_id",
         "month",
-        F.floor((F.col("transaction_id") - lo) / width).cast("int").alias("bucket"),
+        F.floor((F.col("transaction_id") - lo) / fine_width).cast("bigint").alias("fine"),
     )
-    per_bucket = with_bucket.groupBy("bucket").agg(F.max("month").alias("bucket_max"))
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before_bucket = per_bucket.select("bucket", F.max("bucket_max").over(earlier).alias("before_bucket"))
-    within = Window.partitionBy("bucket").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = with_bucket.join(F.broadcast(before_bucket), "bucket").withColumn(
-        "prior_max_month",
-        F.greatest(F.col("before_bucket"), F.max("month").over(within)),
+    per_fine = (
+        with_range.groupBy("fine")
+        .agg(F.max("month").alias("fine_max"))
+        .withColumn("coarse", F.floor(F.col("fine") / fanout).cast("bigint"))
+    )
+    earlier_coarse = Window.orderBy("coarse").rowsBetween(Window.unboundedPreceding, -1)
+    before_coarse = (
+        per_fine.groupBy("coarse")
+        .agg(F.max("fine_max").alias("coarse_max"))
+        .select("coarse", F.max("coarse_max").over(earlier_coarse).alias("before_coarse"))
+    )
+    earlier_fine = Window.partitionBy("coarse").orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
+    before_fine = per_fine.join(F.broadcast(before_coarse), "coarse").select(
+        "fine",
+        F.greatest(F.col("before_coarse"), F.max("fine_max").over(earlier_fine)).alias("before_fine"),
+    )
+    within = Window.partitionBy("fine").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = with_range.join(before_fine, "fine").withColumn(
+        "prior_max_month", F.greatest(F.col("before_fine"), F.max("month").over(within))
     )
     late = running.where(F.col("month") < F.col("prior_max_month"))
     return late.select(

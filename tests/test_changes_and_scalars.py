@@ -163,3 +163,21 @@ def test_address_keeps_nulls(spark):
     df = spark.createDataFrame([("406", None), (None, "X"), ("1", "A ST")], "b string, s string")
     got = [r[0] for r in df.select(text.build_address(F.col("b"), F.col("s"))).collect()]
     assert got == [None, None, "1 A ST"]
+
+
+@pytest.mark.parametrize("fanout", [2, 3, 4096])
+def test_late_records_match_a_running_maximum(spark, fanout):
+    import random
+
+    # Made-up ids clustered in a few dense runs with a few far outliers.
+    rng = random.Random(7)
+    ids = list(range(1, 400)) + list(range(10_000, 10_050)) + [10**12, 10**12 + 5]
+    rows = [(i, dt.date(2017 + rng.randrange(8), 1 + rng.randrange(12), 1)) for i in ids]
+    df = spark.createDataFrame(rows, "transaction_id bigint, month date")
+    got = {(r.transaction_id, r.prior_max_month, r.months_late) for r in feed.late_feed_records(df, fanout).collect()}
+    expected, best = set(), None
+    for i, m in sorted(rows):
+        if best is not None and m < best:
+            expected.add((i, best, (best.year - m.year) * 12 + best.month - m.month))
+        best = m if best is None else max(best, m)
+    assert got == expected
