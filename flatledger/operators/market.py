@@ -96,9 +96,9 @@ def town_delta_ranking(facts: DataFrame, sel: Selection) -> DataFrame:
 
 
 def town_delta_ranking_compat(facts: DataFrame, sel: Selection) -> DataFrame:
-    """Change in units computed the way the original dashboard does.
+    """Change in units in compatibility mode.
 
-    The previous window is the compatible one (anchored on the earliest
+    The previous window is the compatibility one (anchored on the earliest
     selected month, all flat types), and the two count lists are paired by
     their position in town order instead of by town.  Previous entries beyond
     the current list are dropped; missing ones count 0.

@@ -24,7 +24,7 @@ from ..functions import dates
 class Selection:
     """A dashboard selection.
 
-    as_of: the date periods count back from (the reference date of the report).
+    as_of: the date periods count back from (the date the report is made for).
     period: one of `dates.PERIOD_MONTHS`.
     flat_types: the chosen flat types, or None for all of them.
     """
@@ -93,7 +93,7 @@ def earliest_selected_month(facts: DataFrame, sel: Selection) -> DataFrame:
 
 
 def filter_previous_period_compat(facts: DataFrame, sel: Selection) -> DataFrame:
-    """The previous window computed the way the original dashboard does.
+    """The previous window in compatibility mode.
 
     The window ends at the cutoff but starts N months before the earliest
     month present in the current selection, and it ignores the flat types.

@@ -1,8 +1,9 @@
 """End-to-end jobs that read landed data and write tables or files.
 
-Each job reads its inputs lazily, builds one plan and writes once.  Jobs that
-rewrite the fact table always write to a new location and never over the
-table they read, so a failed run leaves the previous table intact.
+Each job reads its inputs lazily, builds one plan and writes once.  Every
+output goes to a new location: jobs never write over an existing folder, so
+a failed run leaves earlier tables intact and a rerun into a new folder gives
+the same table.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ def _distinct_target(source: str, target: str) -> None:
 def bulk_load(history_lines: DataFrame, fact_path: str, quarantine_path: str) -> None:
     """Load the history export: quarantine invalid lines, write the fact table.
 
-    Both outputs are replaced as a whole, so rerunning on the same input
-    gives the same tables.
+    Both outputs are new folders; rerunning on the same input gives the same
+    tables.
     """
-    history.quarantine_history_rows(history_lines).write.mode("overwrite").parquet(quarantine_path)
+    history.quarantine_history_rows(history_lines).write.mode("errorifexists").parquet(quarantine_path)
     write_fact_table(history.bulk_load_history(history_lines), fact_path)
 
 
@@ -49,19 +50,19 @@ def apply_change_requests(
 ) -> None:
     """Apply valid change requests; list the rejected ones with their reason."""
     _distinct_target(fact_path, output_path)
-    changes.change_request_rejects(requests).write.mode("overwrite").parquet(rejects_path)
+    changes.change_request_rejects(requests).write.mode("errorifexists").parquet(rejects_path)
     base = read_fact_table(spark, fact_path)
     write_fact_table(changes.apply_change_requests(base, requests), output_path)
 
 
 def seed_dimensions(towns: DataFrame, planning_areas: DataFrame, out_dir: str) -> None:
     """Write each name list as its own table, one row per distinct name."""
-    regions.distinct_names(towns).write.mode("overwrite").parquet(os.path.join(out_dir, "towns"))
-    regions.distinct_names(planning_areas).write.mode("overwrite").parquet(os.path.join(out_dir, "planning_areas"))
+    regions.distinct_names(towns).write.mode("errorifexists").parquet(os.path.join(out_dir, "towns"))
+    regions.distinct_names(planning_areas).write.mode("errorifexists").parquet(os.path.join(out_dir, "planning_areas"))
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def export_addresses(facts: DataFrame, path: str) -> DataFrame:

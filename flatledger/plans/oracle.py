@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, for checking results with DuckDB.
+"""Expected-result SQL for the named queries, for checking them with DuckDB.
 
 Each query's SQL lives in `sql/<query>.sql`, beside the shared CTE files it
 builds on (the fact table, the selection, the feed and so on).  `oracle_sql`

@@ -3,7 +3,7 @@
 Python data sources and stateful pandas functions run in executor Python
 workers.  When the package is not installed there, its modules are shipped
 with the callback itself: cloudpickle serialises them by value instead of by
-import reference.
+module name.
 """
 
 from __future__ import annotations

@@ -38,18 +38,14 @@ def clustered(df: DataFrame) -> DataFrame:
 
 
 def write_fact_table(df: DataFrame, path: str) -> None:
-    """Replace whatever is at `path` with `df`, partitioned by month.
+    """Write `df` as a new fact table at `path`, partitioned by month.
 
-    The overwrite is static: the target is replaced as a whole, so months that
-    are no longer present do not survive from an earlier write.
+    The target must not exist yet.  A table is replaced by writing a new
+    folder and pointing readers at it: the old table stays readable until the
+    new one is complete, and no month of an earlier table can survive into
+    the new one.
     """
-    (
-        clustered(df.select(*FACT_COLUMNS))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    clustered(df.select(*FACT_COLUMNS)).write.mode("errorifexists").partitionBy("month").parquet(path)
 
 
 def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

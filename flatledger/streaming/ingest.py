@@ -5,9 +5,9 @@ offset are taken from the base fact table when the stream first starts and
 kept beside the checkpoint, so a restart reuses them.  Each micro-batch keeps
 good fetches at or after the start offset, records above the mark, types them
 (failing the batch on a bad record) and lands them in a change log folder
-named by the batch id.  Writing a batch replaces its folder, so a replayed
-batch changes nothing, and the checkpoint makes a restart resume after the
-last committed batch.
+named by the batch id.  A batch is landed once, so a replayed batch changes
+nothing, and the checkpoint makes a restart resume after the last committed
+batch.
 
 The fact table is then the base table with the change log upserted on the
 sale key, each record taking the values of its latest fetch across all
@@ -29,6 +29,7 @@ from ..operators.latest import latest_by
 from ..schema import FACT_COLUMNS
 from ..sources.store import write_fact_table
 from ..sources.tables import read_fact_table
+from .batch_log import land_once, read_log
 
 FEED_PAGES_SCHEMA = T.StructType(
     [
@@ -79,11 +80,7 @@ def start_ingest_stream(
     log = changes_path(state_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch_records(batch, latest_id)
-            .write.mode("overwrite")
-            .parquet(os.path.join(log, f"batch_id={batch_id}"))
-        )
+        land_once(batch_records(batch, latest_id), log, batch_id)
 
     reader = spark.readStream.schema(FEED_PAGES_SCHEMA)
     if max_files_per_trigger:
@@ -100,7 +97,7 @@ def start_ingest_stream(
 def current_fact_table(spark: SparkSession, fact_path: str, state_dir: str) -> DataFrame:
     """The base table with every landed change upserted, latest fetch first."""
     base = read_fact_table(spark, fact_path)
-    landed = _read_or_none(spark, changes_path(state_dir))
+    landed = read_log(spark, changes_path(state_dir))
     if landed is None:
         return base
     newest_first = [F.desc("fetched_at"), F.desc("page_offset"), F.desc("batch_id")]

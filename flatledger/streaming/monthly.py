@@ -7,11 +7,10 @@ or town, the sale counts only under the new pair.
 The stream keeps, in Spark's state store, the winning values of every sale
 id: a streaming aggregation on id with `max_by` over the fetch order, so the
 state is updated JVM-side with no per-key Python.  In update mode each
-micro-batch emits the ids whose winner changed; the batch lands them in a
-folder named by its batch id, so a replayed batch replaces, never doubles, its
-output, and the checkpoint makes a restart resume after the last committed
-batch.  Counts per (month, town) are the latest landed winner of every id,
-counted once.
+micro-batch emits the ids whose winner changed; the batch lands them once in
+a folder named by its batch id, so a replayed batch never doubles its output,
+and the checkpoint makes a restart resume after the last committed batch.
+Counts per (month, town) take the latest landed winner of every id once.
 
 For large feeds, point `spark.sql.streaming.stateStore.providerClass` at the
 RocksDB provider so per-id state lives off the JVM heap.
@@ -25,12 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feed
+from .batch_log import land_once, read_log
 from .ingest import FEED_PAGES_SCHEMA
 
-WINNERS_SCHEMA = (
-    "transaction_id bigint, month date, town string, fetched_at timestamp, page_offset bigint, batch_id bigint"
-)
-
 
 def typed_feed_stream(pages: DataFrame) -> DataFrame:
     """Typed (id, month, town) of every record of every good fetch, with fetch order."""
@@ -60,7 +56,7 @@ def start_monthly_units_stream(
     log = winners_path(state_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
+        land_once(batch, log, batch_id)
 
     return (
         winners.writeStream.foreachBatch(land_batch)
@@ -73,7 +69,9 @@ def start_monthly_units_stream(
 
 def monthly_units(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current units sold per (month, town) from the landed winners."""
-    landed = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path(state_dir))
+    landed = read_log(spark, winners_path(state_dir))
+    if landed is None:
+        return spark.createDataFrame([], "month date, town string, units_sold bigint")
     latest = landed.groupBy("transaction_id").agg(
         F.max_by(F.struct("month", "town"), F.struct("fetched_at", "page_offset", "batch_id")).alias("w")
     )

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows.
+"""Every query with expected-result SQL returns exactly the SQL's rows.
 
 Run over the sf0.01 tables and over the small `odd` copy with nulls,
 repeated rows and repeated keys.

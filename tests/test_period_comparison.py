@@ -1,4 +1,4 @@
-"""The period comparison golden case: default and reference-compatible modes."""
+"""The period comparison golden case: default and compatibility modes."""
 
 from __future__ import annotations
 

@@ -55,8 +55,11 @@ def test_fact_table_layout_and_replacement(spark, tmp_dir):
     for f in glob.glob(os.path.join(path, "month=*", "*.parquet")):
         ids = [r.transaction_id for r in spark.read.parquet(f).collect()]
         assert ids == sorted(ids, reverse=True)
-    write_fact_table(facts_df(spark, rows[:1]), path)
-    assert len(glob.glob(os.path.join(path, "month=*"))) == 1
+    with pytest.raises(Exception):
+        write_fact_table(facts_df(spark, rows[:1]), path)
+    replacement = os.path.join(tmp_dir, "facts_v2")
+    write_fact_table(facts_df(spark, rows[:1]), replacement)
+    assert len(glob.glob(os.path.join(replacement, "month=*"))) == 1
     back = read_fact_table(spark, path)
     assert back.dtypes == facts_df(spark, rows).dtypes
 
