@@ -204,7 +204,17 @@ def recent_transactions_compat(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.market_figures(facts(spark, tables_dir), REPORT_SELECTION)
+    """Write all dashboard datasets for the report selection; read back the figures."""
+    out = scratch_path(spark, "market_report")
+    jobs.market_report(
+        facts(spark, tables_dir),
+        REPORT_SELECTION,
+        towns(spark, tables_dir),
+        planning_areas(spark, tables_dir),
+        boundaries(spark, tables_dir),
+        out,
+    )
+    return spark.read.parquet(os.path.join(out, "figures"))
 
 
 def monthly_units_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import addresses, changes, feed, history, regions
+from ..operators import addresses, changes, feed, history, market, regions
+from ..operators.selection import Selection
 from ..sources.store import write_fact_table
 from ..sources.tables import read_fact_table
 
@@ -77,3 +78,23 @@ def export_geocoded_addresses(facts: DataFrame, responses: DataFrame, path: str)
     located = addresses.geocode_addresses(facts, responses).cache()
     _write_csv(located.select("block", "street_name", "lat", "lon"), path)
     return located
+
+
+def market_report(
+    facts: DataFrame,
+    sel: Selection,
+    towns: DataFrame,
+    planning_areas: DataFrame,
+    boundaries: DataFrame,
+    out_dir: str,
+) -> None:
+    """Write every dashboard dataset of one selection as its own table.
+
+    `figures` (per-town units, previous units, change and ranks), `recent`
+    (the 100 most recent sales), `town_map` and `area_map` (map layers over
+    the two name lists).  The per-town counts behind both map layers are
+    computed once and cached.
+    """
+    report = market.market_report(facts, sel, towns, planning_areas, boundaries)
+    for name in ("figures", "recent", "town_map", "area_map"):
+        getattr(report, name).write.mode("errorifexists").parquet(os.path.join(out_dir, name))

@@ -132,3 +132,28 @@ def test_no_upper_bound(facts):
     early = Selection(dt.date(2024, 2, 20), "Past 1 Month", None)
     ids = sorted(r.transaction_id for r in selection.filter_period(facts, early).collect())
     assert ids == [99, 100, 101, 102, 103, 104, 105]
+
+
+def test_market_report_bundle(spark, facts, tmp_dir):
+    import os
+
+    from flatledger.plans import jobs
+
+    names = spark.createDataFrame([("BEDOK",), ("TAMPINES",)], "name string")
+    areas = spark.createDataFrame([("BEDOK",), ("YISHUN",)], "name string")
+    # A made-up boundary map with one feature.
+    bounds = spark.createDataFrame(
+        [("kml_1", "<th>PLN_AREA_N</th> <td>BEDOK</td>", "Polygon", "[[[1,2,0]]]")],
+        "feature_name string, description string, geometry_type string, coordinates string",
+    )
+    out = os.path.join(tmp_dir, "report")
+    jobs.market_report(facts, sel(), names, areas, bounds, out)
+    def read(name):
+        return spark.read.parquet(os.path.join(out, name))
+
+    assert read("figures").count() == 4
+    assert read("recent").count() == 6
+    town_map = {r.name: (r.units_sold, r.scale_max, r.feature_name) for r in read("town_map").collect()}
+    assert town_map == {"BEDOK": (3, 3, "kml_1"), "TAMPINES": (2, 3, None)}
+    area_map = {r.name: r.units_sold for r in read("area_map").collect()}
+    assert area_map == {"BEDOK": 3, "YISHUN": 0}
