@@ -1,10 +1,11 @@
 """Keyed changes to the fact table: upserts, deletes and manual requests.
 
-Files have no keys, so changes are applied as set operations on the full
-sale key: the base table anti-joined with the changed keys, plus the new rows.
-Both sides are hash-partitioned on the key in the same column order as the
-bulk load's merge, so the base side's existing partitioning is reused and
-only the (smaller) change side is shuffled.
+Files have no keys, so changes are applied as joins on the full sale key.
+An upsert is one full outer join of the base table with the changes, where a
+row marked as changed takes the change's values (nulls included); the change
+set is evaluated once.  Both sides are hash-partitioned on the key in the
+same column order as the bulk load's merge, so the base side's existing
+partitioning is reused and only the (smaller) change side is shuffled.
 """
 
 from __future__ import annotations
@@ -21,15 +22,27 @@ ACTIONS = ("upsert", "delete")
 REJECT_REASONS = ["bad_action", "missing_key", "bad_month"]
 
 
+def _merge(base: DataFrame, changes: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Full outer join on the key; changed keys take the change's values.
+
+    `changes` carries a `_changed` marker and at most one row per key;
+    `keep`, if given, decides which joined rows survive.
+    """
+    joined = base.select(*FACT_COLUMNS).alias("b").join(changes.alias("c"), KEY, "full")
+    if keep is not None:
+        joined = joined.where(keep)
+    changed = F.col("c._changed").isNotNull()
+    values = [F.when(changed, F.col(f"c.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in FACT_COLUMNS if c not in KEY]
+    return joined.select(*KEY, *values).select(*FACT_COLUMNS)
+
+
 def upsert(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows of `base` whose key no change has, plus every change.
 
     `changes` must hold at most one row per key; a change with an existing
     key replaces that row.  Applying the same changes twice changes nothing.
     """
-    changes = changes.select(*FACT_COLUMNS)
-    kept = base.select(*FACT_COLUMNS).join(changes.select(*KEY), KEY, "left_anti")
-    return kept.select(*FACT_COLUMNS).unionByName(changes)
+    return _merge(base, changes.select(*FACT_COLUMNS).withColumn("_changed", F.lit(True)))
 
 
 def delete(base: DataFrame, keys: DataFrame) -> DataFrame:
@@ -110,8 +123,11 @@ def last_request_per_key(requests: DataFrame) -> DataFrame:
 
 
 def apply_change_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:
-    """The fact table after applying valid requests in request order."""
-    last = last_request_per_key(requests)
-    untouched = facts.select(*FACT_COLUMNS).join(last.select(*KEY), KEY, "left_anti").select(*FACT_COLUMNS)
-    upserted = last.where(F.col("action") == "upsert").select(*FACT_COLUMNS)
-    return untouched.unionByName(upserted)
+    """The fact table after applying valid requests in request order.
+
+    Keys whose last request is a delete disappear; keys whose last request
+    is an upsert take its values; other rows are kept as they are.
+    """
+    last = last_request_per_key(requests).withColumn("_changed", F.lit(True))
+    survives = F.col("c._changed").isNull() | (F.col("c.action") == "upsert")
+    return _merge(facts, last, keep=survives)
