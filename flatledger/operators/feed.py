@@ -244,16 +244,16 @@ def late_feed_records(records: DataFrame, fanout: int = 4096) -> DataFrame:
     are unique, so a fine range never holds more than its width in rows, and
     no task receives more than a bounded share however the ids cluster.
     """
-    bounds = records.agg(
-        F.struct(F.min("transaction_id").alias("lo"), F.max("transaction_id").alias("hi"))
-    ).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
-    span = hi - lo + 1
-    fine_width = F.greatest(F.lit(1).cast("bigint"), F.ceil(span / F.lit(fanout * fanout)))
-    with_range = records.select(
-        "transaction_id",
-        "month",
-        F.floor((F.col("transaction_id") - lo) / fine_width).cast("bigint").alias("fine"),
+    lo, hi = F.min("transaction_id"), F.max("transaction_id")
+    width = F.greatest(F.lit(1).cast("bigint"), F.ceil((hi - lo + 1) / F.lit(fanout * fanout)))
+    ranges = records.agg(F.struct(lo.alias("lo"), width.alias("width"))).scalar()
+    with_range = (
+        records.select("transaction_id", "month", ranges.alias("r"))
+        .select(
+            "transaction_id",
+            "month",
+            F.floor((F.col("transaction_id") - F.col("r.lo")) / F.col("r.width")).cast("bigint").alias("fine"),
+        )
     )
     per_fine = (
         with_range.groupBy("fine")
