@@ -231,51 +231,31 @@ def records_to_ingest(
     return type_records(latest, *(FETCH_ID if keep_order else []))
 
 
-def late_feed_records(records: DataFrame, fanout: int = 4096) -> DataFrame:
+def late_feed_records(records: DataFrame) -> DataFrame:
     """Records whose month is older than a month already seen at a smaller id.
 
-    A running maximum over ids in one global window would push every record
-    through one task.  Instead the id range is cut twice: into `fanout`
-    coarse ranges, each cut again into `fanout` fine ranges.  The latest month
-    of every fine range is a partial aggregation; a window over the coarse
-    ranges (at most `fanout` rows) and a window per coarse range over its fine
-    ranges (at most `fanout` rows each) give the latest month before every
-    fine range; a window per fine range finishes the running maximum.  Ids
-    are unique, so a fine range never holds more than its width in rows, and
-    no task receives more than a bounded share however the ids cluster.
+    The latest month among smaller ids is the latest month whose first id is
+    smaller.  So one partial aggregation finds each month's first id; keeping
+    the months that raise the running maximum, in first-id order, gives a
+    step table with at most one row per calendar month, passed to every task
+    as a scalar subquery.  Each record then finds its prior month with a
+    lookup in that table, with no shuffle of the records and no window over
+    them, so no task ever gathers a cluster of ids.
     """
-    lo, hi = F.min("transaction_id"), F.max("transaction_id")
-    width = F.greatest(F.lit(1).cast("bigint"), F.ceil((hi - lo + 1) / F.lit(fanout * fanout)))
-    ranges = records.agg(F.struct(lo.alias("lo"), width.alias("width"))).scalar()
-    with_range = (
-        records.select("transaction_id", "month", ranges.alias("r"))
-        .select(
-            "transaction_id",
-            "month",
-            F.floor((F.col("transaction_id") - F.col("r.lo")) / F.col("r.width")).cast("bigint").alias("fine"),
-        )
+    records = records.select("transaction_id", "month")
+    firsts = records.groupBy("month").agg(F.min("transaction_id").alias("first_id"))
+    earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    raises = firsts.withColumn("before", F.max("month").over(earlier)).where(
+        F.col("before").isNull() | (F.col("month") > F.col("before"))
     )
-    per_fine = (
-        with_range.groupBy("fine")
-        .agg(F.max("month").alias("fine_max"))
-        .withColumn("coarse", F.floor(F.col("fine") / fanout).cast("bigint"))
+    steps = raises.agg(F.array_sort(F.collect_list(F.struct("first_id", "month")))).scalar()
+    below = F.filter(F.col("steps"), lambda s: s["first_id"] < F.col("transaction_id"))
+    prior = F.array_max(F.transform(below, lambda s: s["month"]))
+    late = (
+        records.select("transaction_id", "month", steps.alias("steps"))
+        .select("transaction_id", "month", prior.alias("prior_max_month"))
+        .where(F.col("month") < F.col("prior_max_month"))
     )
-    earlier_coarse = Window.orderBy("coarse").rowsBetween(Window.unboundedPreceding, -1)
-    before_coarse = (
-        per_fine.groupBy("coarse")
-        .agg(F.max("fine_max").alias("coarse_max"))
-        .select("coarse", F.max("coarse_max").over(earlier_coarse).alias("before_coarse"))
-    )
-    earlier_fine = Window.partitionBy("coarse").orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
-    before_fine = per_fine.join(F.broadcast(before_coarse), "coarse").select(
-        "fine",
-        F.greatest(F.col("before_coarse"), F.max("fine_max").over(earlier_fine)).alias("before_fine"),
-    )
-    within = Window.partitionBy("fine").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = with_range.join(before_fine, "fine").withColumn(
-        "prior_max_month", F.greatest(F.col("before_fine"), F.max("month").over(within))
-    )
-    late = running.where(F.col("month") < F.col("prior_max_month"))
     return late.select(
         "transaction_id",
         "month",

@@ -165,16 +165,16 @@ def test_address_keeps_nulls(spark):
     assert got == [None, None, "1 A ST"]
 
 
-@pytest.mark.parametrize("fanout", [2, 3, 4096])
-def test_late_records_match_a_running_maximum(spark, fanout):
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_late_records_match_a_running_maximum(spark, seed):
     import random
 
     # Made-up ids clustered in a few dense runs with a few far outliers.
-    rng = random.Random(7)
+    rng = random.Random(seed)
     ids = list(range(1, 400)) + list(range(10_000, 10_050)) + [10**12, 10**12 + 5]
     rows = [(i, dt.date(2017 + rng.randrange(8), 1 + rng.randrange(12), 1)) for i in ids]
     df = spark.createDataFrame(rows, "transaction_id bigint, month date")
-    got = {(r.transaction_id, r.prior_max_month, r.months_late) for r in feed.late_feed_records(df, fanout).collect()}
+    got = {(r.transaction_id, r.prior_max_month, r.months_late) for r in feed.late_feed_records(df).collect()}
     expected, best = set(), None
     for i, m in sorted(rows):
         if best is not None and m < best:
