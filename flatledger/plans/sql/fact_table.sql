@@ -1,7 +1,7 @@
 -- Shared CTEs: export lines with their quarantine reason, typed valid lines,
 -- the winning line per sale key and the fact table itself.
 lines AS (
-  SELECT *,
+  SELECT * REPLACE (timezone('UTC', exported_at) AS exported_at),
     CASE
       WHEN transaction_id IS NULL OR town IS NULL OR flat_type IS NULL OR storey_range IS NULL THEN 'missing_key'
       WHEN NOT coalesce(regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])(-[0-9]{2})?')

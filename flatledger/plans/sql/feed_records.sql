@@ -1,7 +1,7 @@
 -- Shared CTEs over landed API pages: fetches with a good flag, the records of
 -- good fetches, each page's latest good fetch and the typed feed records.
 fetches AS (
-  SELECT page_offset, fetched_at, http_status, body,
+  SELECT page_offset, timezone('UTC', fetched_at) AS fetched_at, http_status, body,
          http_status = 200 AND coalesce(json_valid(body), false)
            AND coalesce(json_type(body, '$.result.records') = 'ARRAY', false) AS good
   FROM feed_pages

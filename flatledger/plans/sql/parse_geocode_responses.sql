@@ -1,4 +1,4 @@
-SELECT query, fetched_at, http_status,
+SELECT query, timezone('UTC', fetched_at) AS fetched_at, http_status,
        CASE WHEN coalesce(json_valid(response), false) AND json_type(response, '$.features') = 'ARRAY'
             THEN CAST(json_array_length(response, '$.features') AS INTEGER) END AS feature_count,
        TRY_CAST(json_extract(response, '$.features[0].geometry.coordinates[1]') AS DOUBLE) AS lat,
