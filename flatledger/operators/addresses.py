@@ -78,7 +78,7 @@ def parse_geocode_responses(responses: DataFrame) -> DataFrame:
     a features list has a null count; an answer with no feature has null
     coordinates.
     """
-    distinct = responses.dropDuplicates(["query", "fetched_at"])
+    distinct = responses.select("query", "fetched_at", "http_status", "response").distinct()
     features = fjson.geocode_features(F.col("response"))
     lat, lon = fjson.first_feature_position(features)
     return distinct.select(

@@ -58,8 +58,13 @@ def unpack_records(fetches: DataFrame) -> DataFrame:
 
 
 def unpack_feed_pages(pages: DataFrame) -> DataFrame:
-    """One row per record of every good fetch; repeated fetches stay repeated."""
-    return unpack_records(parsed_fetches(pages.dropDuplicates(FETCH_ID)).where("good"))
+    """One row per record of every good fetch; repeated fetches stay repeated.
+
+    Exact copies of a landed row count once: a hash aggregation on the whole
+    row, which collapses copies within each task before the shuffle.
+    """
+    fetches = pages.select("page_offset", "fetched_at", "http_status", "body").distinct()
+    return unpack_records(parsed_fetches(fetches).where("good"))
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
@@ -273,30 +278,34 @@ def _same_values(left: str, right: str) -> Column:
 
 
 def reconcile_history_feed(facts: DataFrame, feed: DataFrame) -> DataFrame:
-    """Classify every sale id by comparing the fact table with the typed feed."""
-    hist = facts.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("history_rows"),
-        F.min(F.struct(*FACT_COLUMNS)).alias("h"),
+    """Classify every sale id by comparing the fact table with the typed feed.
+
+    Rows of both sides are tagged and grouped on all 12 columns (nulls group
+    together), so a row present identically on both sides forms one group
+    holding one row of each.  Both groupings run after a single exchange on
+    the id, which is a prefix of the first grouping, so no second shuffle is
+    needed and no row is ever compared with more than its own group.
+    """
+    tagged = facts.select(*FACT_COLUMNS, F.lit(1).alias("h"), F.lit(0).alias("f")).unionByName(
+        feed.select(*FACT_COLUMNS, F.lit(0).alias("h"), F.lit(1).alias("f"))
     )
-    fed = feed.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("feed_rows"),
-        F.min(F.struct(*FACT_COLUMNS)).alias("f"),
+    versions = (
+        tagged.repartition("transaction_id")
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.sum("h").alias("h"), F.sum("f").alias("f"))
+    )
+    per_id = versions.groupBy("transaction_id").agg(
+        F.sum("h").cast("bigint").alias("history_rows"),
+        F.sum("f").cast("bigint").alias("feed_rows"),
+        F.max((F.col("h") == 1) & (F.col("f") == 1)).alias("matched"),
     )
-    both = hist.join(fed, "transaction_id", "full")
-    hist_rows = F.coalesce("history_rows", F.lit(0)).cast("bigint")
-    feed_rows = F.coalesce("feed_rows", F.lit(0)).cast("bigint")
     status = (
-        F.when(F.col("feed_rows").isNull(), F.lit("history_only"))
-        .when(F.col("history_rows").isNull(), F.lit("feed_only"))
-        .when((F.col("history_rows") == 1) & (F.col("feed_rows") == 1) & _same_values("h", "f"), F.lit("same"))
+        F.when(F.col("feed_rows") == 0, F.lit("history_only"))
+        .when(F.col("history_rows") == 0, F.lit("feed_only"))
+        .when((F.col("history_rows") == 1) & (F.col("feed_rows") == 1) & F.col("matched"), F.lit("same"))
         .otherwise(F.lit("different"))
     )
-    return both.select(
-        "transaction_id",
-        hist_rows.alias("history_rows"),
-        feed_rows.alias("feed_rows"),
-        status.alias("status"),
-    )
+    return per_id.select("transaction_id", "history_rows", "feed_rows", status.alias("status"))
 
 
 def missed_feed_edits(facts: DataFrame, feed: DataFrame) -> DataFrame:

@@ -65,8 +65,12 @@ def valid_typed_lines(history: DataFrame) -> DataFrame:
 
 
 def typed_history_rows(history: DataFrame) -> DataFrame:
-    """One typed row per distinct valid line (source_file, line_no)."""
-    return valid_typed_lines(history).dropDuplicates(LINE_ID)
+    """One typed row per distinct valid line (source_file, line_no).
+
+    Repeated lines are exact copies, so a hash aggregation on the whole row
+    collapses them, within each task first.
+    """
+    return valid_typed_lines(history).distinct()
 
 
 def quarantine_history_rows(history: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def quarantine_history_rows(history: DataFrame) -> DataFrame:
     return (
         history.select(*LINE_ID, "transaction_id", quarantine_reason(history).alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(LINE_ID)
+        .distinct()
     )
 
 
