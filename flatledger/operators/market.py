@@ -264,6 +264,11 @@ class MarketReport:
     recent: DataFrame
     town_map: DataFrame
     area_map: DataFrame
+    counts: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached per-town counts once the datasets are written."""
+        self.counts.unpersist()
 
 
 def market_report(
@@ -287,4 +292,5 @@ def market_report(
         recent=recent_transactions(facts, sel),
         town_map=region_map_layer(counts, towns, boundaries),
         area_map=region_map_layer(counts, planning_areas, boundaries),
+        counts=counts,
     )

@@ -67,15 +67,22 @@ def _write_csv(df: DataFrame, path: str) -> None:
 
 
 def export_addresses(facts: DataFrame, path: str) -> DataFrame:
-    """Write the distinct addresses as CSV with header block,street_name."""
-    export = addresses.address_export(facts).cache()
+    """Write the distinct addresses as CSV with header block,street_name.
+
+    Returns the exported rows (with the address) as a lazy DataFrame.
+    """
+    export = addresses.address_export(facts)
     _write_csv(export.select("block", "street_name"), path)
     return export
 
 
 def export_geocoded_addresses(facts: DataFrame, responses: DataFrame, path: str) -> DataFrame:
-    """Write distinct addresses with stored positions as CSV block,street_name,lat,lon."""
-    located = addresses.geocode_addresses(facts, responses).cache()
+    """Write distinct addresses with stored positions as CSV block,street_name,lat,lon.
+
+    Each distinct address is looked up once.  Returns the exported rows (with
+    the address) as a lazy DataFrame.
+    """
+    located = addresses.geocode_addresses(facts, responses)
     _write_csv(located.select("block", "street_name", "lat", "lon"), path)
     return located
 
@@ -96,5 +103,8 @@ def market_report(
     computed once and cached.
     """
     report = market.market_report(facts, sel, towns, planning_areas, boundaries)
-    for name in ("figures", "recent", "town_map", "area_map"):
-        getattr(report, name).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    try:
+        for name in ("figures", "recent", "town_map", "area_map"):
+            getattr(report, name).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+    finally:
+        report.release()

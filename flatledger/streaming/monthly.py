@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feed
+from ..operators.latest import latest_by
 from .batch_log import land_once, read_log
 from .ingest import FEED_PAGES_SCHEMA
 
@@ -72,10 +73,9 @@ def monthly_units(spark: SparkSession, state_dir: str) -> DataFrame:
     landed = read_log(spark, winners_path(state_dir))
     if landed is None:
         return spark.createDataFrame([], "month date, town string, units_sold bigint")
-    latest = landed.groupBy("transaction_id").agg(
-        F.max_by(F.struct("month", "town"), F.struct("fetched_at", "page_offset", "batch_id")).alias("w")
-    )
-    return latest.groupBy("w.month", "w.town").agg(F.count(F.lit(1)).alias("units_sold"))
+    newest_first = [F.desc("fetched_at"), F.desc("page_offset"), F.desc("batch_id")]
+    latest = latest_by(landed, ["transaction_id"], newest_first)
+    return latest.groupBy("month", "town").agg(F.count(F.lit(1)).alias("units_sold"))
 
 
 def run_monthly_units(
