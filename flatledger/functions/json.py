@@ -22,10 +22,6 @@ def page_records(body: Column) -> Column:
     return F.from_json(body, FEED_PAGE_SCHEMA)["result"]["records"]
 
 
-def page_next_link(body: Column) -> Column:
-    return F.from_json(body, FEED_PAGE_SCHEMA)["result"]["_links"]["next"]
-
-
 def geocode_features(response: Column) -> Column:
     """The features list of a geocoder answer, or null when absent or unparsable."""
     return F.from_json(response, GEOCODE_RESPONSE_SCHEMA)["features"]

@@ -54,9 +54,6 @@ class Selection:
         """Exclusive lower bound of the previous period: as_of minus 2N months."""
         return dates.months_before(self.as_of, 2 * self.months)
 
-    def with_period(self, period: str) -> "Selection":
-        return Selection(self.as_of, period, self.flat_types)
-
 
 def flat_type_predicate(flat_types: Sequence[str] | None) -> Column:
     if flat_types is None:

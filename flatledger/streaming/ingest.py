@@ -26,7 +26,6 @@ from pyspark.sql.utils import AnalysisException
 
 from ..operators import changes, feed
 from ..operators.latest import latest_by
-from ..schema import FACT_COLUMNS
 from ..sources.store import write_fact_table
 from ..sources.tables import read_fact_table
 from .batch_log import land_once, read_log
