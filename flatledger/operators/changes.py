@@ -19,8 +19,6 @@ from .latest import latest_by
 
 ACTIONS = ("upsert", "delete")
 
-REJECT_REASONS = ["bad_action", "missing_key", "bad_month"]
-
 
 def _merge(base: DataFrame, changes: DataFrame, keep: Column | None = None) -> DataFrame:
     """Full outer join on the key; changed keys take the change's values.

@@ -19,10 +19,6 @@ from .latest import latest_by
 
 LINE_ID = ["source_file", "line_no"]
 
-# Quarantine reasons, in the order the checks are applied.
-REASONS = ["missing_key", "bad_month", "bad_floor_area", "bad_lease", "bad_price"]
-
-
 def quarantine_reason(h: DataFrame) -> Column:
     """First failing check of an export line, or null for a valid line."""
     missing_key = (
