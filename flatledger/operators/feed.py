@@ -236,16 +236,33 @@ def records_to_ingest(
     return type_records(latest, *(FETCH_ID if keep_order else []))
 
 
+def _last_step_below(x: Column, steps: list[tuple[int, object]]) -> Column:
+    """Month of the last step whose first id is below `x`, or null.
+
+    `steps` is sorted by first id.  The lookup is a balanced tree of
+    comparisons, so each row makes O(log steps) comparisons in generated code.
+    """
+
+    def search(lo: int, hi: int, fallback: Column) -> Column:
+        if lo == hi:
+            return fallback
+        mid = (lo + hi) // 2
+        first_id, month = steps[mid]
+        return F.when(x > F.lit(first_id), search(mid + 1, hi, F.lit(month))).otherwise(search(lo, mid, fallback))
+
+    return search(0, len(steps), F.lit(None).cast("date"))
+
+
 def late_feed_records(records: DataFrame) -> DataFrame:
     """Records whose month is older than a month already seen at a smaller id.
 
     The latest month among smaller ids is the latest month whose first id is
-    smaller.  So one partial aggregation finds each month's first id; keeping
-    the months that raise the running maximum, in first-id order, gives a
-    step table with at most one row per calendar month, passed to every task
-    as a scalar subquery.  Each record then finds its prior month with a
-    lookup in that table, with no shuffle of the records and no window over
-    them, so no task ever gathers a cluster of ids.
+    smaller.  One partial aggregation finds each month's first id; the months
+    that raise the running maximum, in first-id order, form a step table with
+    at most one row per calendar month.  That bounded table is brought to the
+    driver and compiled into a search over literals, so each record finds its
+    prior month in a map-only pass: the records are never shuffled or
+    windowed, and no task ever gathers a cluster of ids.
     """
     records = records.select("transaction_id", "month")
     firsts = records.groupBy("month").agg(F.min("transaction_id").alias("first_id"))
@@ -253,13 +270,10 @@ def late_feed_records(records: DataFrame) -> DataFrame:
     raises = firsts.withColumn("before", F.max("month").over(earlier)).where(
         F.col("before").isNull() | (F.col("month") > F.col("before"))
     )
-    steps = raises.agg(F.array_sort(F.collect_list(F.struct("first_id", "month")))).scalar()
-    below = F.filter(F.col("steps"), lambda s: s["first_id"] < F.col("transaction_id"))
-    prior = F.array_max(F.transform(below, lambda s: s["month"]))
-    late = (
-        records.select("transaction_id", "month", steps.alias("steps"))
-        .select("transaction_id", "month", prior.alias("prior_max_month"))
-        .where(F.col("month") < F.col("prior_max_month"))
+    steps = [(r["first_id"], r["month"]) for r in raises.orderBy("first_id").collect()]
+    prior = _last_step_below(F.col("transaction_id"), steps)
+    late = records.select("transaction_id", "month", prior.alias("prior_max_month")).where(
+        F.col("month") < F.col("prior_max_month")
     )
     return late.select(
         "transaction_id",
@@ -269,14 +283,6 @@ def late_feed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _same_values(left: str, right: str) -> Column:
-    eq = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in FACT_COLUMNS]
-    out = eq[0]
-    for e in eq[1:]:
-        out = out & e
-    return out
-
-
 def reconcile_history_feed(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """Classify every sale id by comparing the fact table with the typed feed.
 

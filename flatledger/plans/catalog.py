@@ -358,7 +358,15 @@ def new_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.late_feed_records(feed.normalize_feed_records(pages(spark, tables_dir)))
+    """Late records of the typed feed.
+
+    The typed feed is read twice (once for its per-month step table, once to
+    classify every record), so it is written once as a table in the shared
+    checkpoint folder instead of being parsed twice.
+    """
+    path = scratch_path(spark, "typed_feed")
+    feed.normalize_feed_records(pages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return feed.late_feed_records(spark.read.parquet(path))
 
 
 def reconcile_history_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
