@@ -60,11 +60,12 @@ def unpack_records(fetches: DataFrame) -> DataFrame:
 def unpack_feed_pages(pages: DataFrame) -> DataFrame:
     """One row per record of every good fetch; repeated fetches stay repeated.
 
-    Exact copies of a landed row count once: a hash aggregation on the whole
-    row, which collapses copies within each task before the shuffle.
+    Exact copies of a landed row count once.  Copies share their offset and
+    fetch time, so de-duplicating on those two keys collapses them (within
+    each task first) while the large bodies are moved but never hashed or
+    compared.
     """
-    fetches = pages.select("page_offset", "fetched_at", "http_status", "body").distinct()
-    return unpack_records(parsed_fetches(fetches).where("good"))
+    return unpack_records(parsed_fetches(pages.dropDuplicates(FETCH_ID)).where("good"))
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
