@@ -284,6 +284,14 @@ def late_feed_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _same_values(left: str, right: str) -> Column:
+    """All 12 fact columns equal between two aliased sides, nulls equal."""
+    out = F.lit(True)
+    for c in FACT_COLUMNS:
+        out = out & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
+    return out
+
+
 def reconcile_history_feed(facts: DataFrame, feed: DataFrame) -> DataFrame:
     """Classify every sale id by comparing the fact table with the typed feed.
 
