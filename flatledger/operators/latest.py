@@ -1,9 +1,12 @@
 """Keeping the latest row per key.
 
-One exchange on the key and a sort within each partition pick, per key, the
-first row in the given order.  Unlike a `max_by` over a struct, which Spark
-can only run as a sort-based aggregation that also sorts every input split
-before the shuffle, this sorts each row once, after the shuffle.
+A `row_number() = 1` window over the key picks, per key, the first row in
+the given order.  Spark applies that limit inside each task before the
+shuffle as well, so a key with very many rows (a line copied many times, a
+page fetched many times) sends at most one row per task across the network,
+and the exchange on the key is one that later joins on the key can reuse.
+It measured faster than a `max_by` over a struct of the row, which Spark can
+only run as a sort-based aggregation carrying whole rows in its buffers.
 """
 
 from __future__ import annotations
