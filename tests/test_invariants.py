@@ -39,3 +39,16 @@ def test_deletes_and_requests_are_idempotent(spark, sf001):
 def test_fact_table_has_one_row_per_key(spark, sf001):
     facts = catalog.facts(spark, sf001)
     assert facts.count() == facts.select("month", "town", "flat_type", "storey_range", "transaction_id").distinct().count()
+
+
+def test_load_summary_adds_up(spark, sf001, odd):
+    from flatledger.operators import history
+
+    for folder in (sf001, odd):
+        lines = catalog.history_table(spark, folder)
+        rows = history.history_load_summary(lines).collect()
+        for r in rows:
+            assert r.valid_lines + r.quarantined_lines == r.lines
+            assert r.kept_lines <= r.valid_lines
+        assert sum(r.kept_lines for r in rows) == catalog.facts(spark, folder).count()
+        assert sum(r.lines + r.repeated_rows for r in rows) == lines.count()
