@@ -4,16 +4,18 @@ Each sale counts once however often its page is fetched, and a later fetch's
 values replace an earlier one's: if a refetch moves a sale to another month
 or town, the sale counts only under the new pair.
 
-The stream keeps, in Spark's state store, the winning values of every sale
-id: a streaming aggregation on id with `max_by` over the fetch order, so the
-state is updated JVM-side with no per-key Python.  In update mode each
-micro-batch emits the ids whose winner changed; the batch lands them once in
-a folder named by its batch id, so a replayed batch never doubles its output,
-and the checkpoint makes a restart resume after the last committed batch.
-Counts per (month, town) take the latest landed winner of every id once.
+The stream keeps, in Spark's state store, the latest good fetch of every
+page: a streaming aggregation on the page offset with `max_by` over the fetch
+time, updated JVM-side with no per-key Python.  In update mode each
+micro-batch emits the pages whose latest fetch changed; the batch lands them
+once in a folder named by its batch id, so a replayed batch never doubles its
+output, and the checkpoint makes a restart resume after the last committed
+batch.  Counts are read from the landed pages exactly as the typed feed is
+built: each page's latest good fetch, each record's latest fetch across
+pages, typed, then counted per (month, town).
 
 For large feeds, point `spark.sql.streaming.stateStore.providerClass` at the
-RocksDB provider so per-id state lives off the JVM heap.
+RocksDB provider so per-page state lives off the JVM heap.
 """
 
 from __future__ import annotations
@@ -29,16 +31,8 @@ from .batch_log import land_once, read_log
 from .ingest import FEED_PAGES_SCHEMA
 
 
-def typed_feed_stream(pages: DataFrame) -> DataFrame:
-    """Typed (id, month, town) of every record of every good fetch, with fetch order."""
-    records = feed.unpack_records(feed.parsed_fetches(pages).where("good"))
-    return feed.type_records(records, "fetched_at", "page_offset").select(
-        "transaction_id", "month", "town", "fetched_at", "page_offset"
-    )
-
-
-def winners_path(state_dir: str) -> str:
-    return os.path.join(state_dir, "winners")
+def pages_path(state_dir: str) -> str:
+    return os.path.join(state_dir, "pages")
 
 
 def start_monthly_units_stream(
@@ -47,20 +41,19 @@ def start_monthly_units_stream(
     reader = spark.readStream.schema(FEED_PAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    order = F.struct("fetched_at", "page_offset")
-    winners = (
-        typed_feed_stream(reader.parquet(landing_path))
-        .groupBy("transaction_id")
-        .agg(F.max_by(F.struct("month", "town", "fetched_at", "page_offset"), order).alias("w"))
-        .select("transaction_id", "w.*")
+    good = feed.parsed_fetches(reader.parquet(landing_path)).where("good")
+    latest_pages = (
+        good.groupBy("page_offset")
+        .agg(F.max_by(F.struct("fetched_at", "records"), "fetched_at").alias("w"))
+        .select("page_offset", "w.fetched_at", "w.records")
     )
-    log = winners_path(state_dir)
+    log = pages_path(state_dir)
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
         land_once(batch, log, batch_id)
 
     return (
-        winners.writeStream.foreachBatch(land_batch)
+        latest_pages.writeStream.foreachBatch(land_batch)
         .outputMode("update")
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
@@ -69,13 +62,13 @@ def start_monthly_units_stream(
 
 
 def monthly_units(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current units sold per (month, town) from the landed winners."""
-    landed = read_log(spark, winners_path(state_dir))
+    """Current units sold per (month, town) from the landed pages."""
+    landed = read_log(spark, pages_path(state_dir))
     if landed is None:
         return spark.createDataFrame([], "month date, town string, units_sold bigint")
-    newest_first = [F.desc("fetched_at"), F.desc("page_offset"), F.desc("batch_id")]
-    latest = latest_by(landed, ["transaction_id"], newest_first)
-    return latest.groupBy("month", "town").agg(F.count(F.lit(1)).alias("units_sold"))
+    pages = latest_by(landed, ["page_offset"], [F.desc("fetched_at"), F.desc("batch_id")])
+    typed = feed.type_records(feed.latest_per_record(feed.unpack_records(pages)))
+    return typed.groupBy("month", "town").agg(F.count_distinct("transaction_id").alias("units_sold"))
 
 
 def run_monthly_units(
