@@ -33,3 +33,12 @@ def test_matches_sql_sf001(spark, sf001, duck_sf001, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_matches_sql_odd(spark, odd, duck_odd, name):
     assert_same(getattr(catalog, name)(spark, odd), duck_odd, oracle.oracle_sql(name))
+
+
+@pytest.mark.parametrize("start", [100, 500_000, 1_090_000])
+def test_crawl_from_later_offsets(spark, sf001, duck_sf001, start):
+    from flatledger.operators import feed
+
+    sql = oracle.oracle_sql("feed_crawl_from_offset").replace("page_offset >= 0", f"page_offset >= {start}")
+    assert f"page_offset >= {start}" in sql
+    assert_same(feed.feed_crawl_from_offset(catalog.pages(spark, sf001), start), duck_sf001, sql)
