@@ -33,7 +33,7 @@ def _quote(text: str) -> str:
 
 def params_cte(sel: Selection) -> str:
     if sel.flat_types is None:
-        types = "chosen_types AS (SELECT DISTINCT flat_type FROM facts)"
+        types = "chosen_types AS (SELECT DISTINCT flat_type FROM resale_history)"
     elif not sel.flat_types:
         types = "chosen_types AS (SELECT CAST(NULL AS VARCHAR) AS flat_type WHERE false)"
     else:

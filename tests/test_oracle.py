@@ -6,8 +6,12 @@ repeated rows and repeated keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from flatledger.operators import market, selection
+from flatledger.operators.selection import Selection
 from flatledger.plans import catalog, oracle
 
 from .compare import assert_same, duckdb_over
@@ -42,3 +46,35 @@ def test_crawl_from_later_offsets(spark, sf001, duck_sf001, start):
     sql = oracle.oracle_sql("feed_crawl_from_offset").replace("page_offset >= 0", f"page_offset >= {start}")
     assert f"page_offset >= {start}" in sql
     assert_same(feed.feed_crawl_from_offset(catalog.pages(spark, sf001), start), duck_sf001, sql)
+
+
+SELECTIONS = [
+    Selection(dt.date(2024, 12, 15), "Past 1 Month", ("3 ROOM", "4 ROOM")),
+    Selection(dt.date(2023, 3, 31), "Past 3 Months", None),
+    Selection(dt.date(2022, 2, 28), "Past 3 Years", ("EXECUTIVE", "MULTI-GENERATION", "MULTI GENERATION")),
+    Selection(dt.date(2024, 12, 15), "From 2017", ("5 ROOM",)),
+    Selection(dt.date(2024, 12, 15), "Past 1 Year", ()),
+]
+
+SELECTION_QUERIES = {
+    "units_sold_by_town": market.units_sold_by_town,
+    "previous_units_by_town": market.previous_units_by_town,
+    "town_delta_ranking": market.town_delta_ranking,
+    "town_delta_ranking_compat": market.town_delta_ranking_compat,
+    "biggest_gain": market.biggest_gain,
+    "biggest_loss": market.biggest_loss,
+    "biggest_gain_compat": market.biggest_gain_compat,
+    "biggest_loss_compat": market.biggest_loss_compat,
+    "market_report": market.market_figures,
+    "recent_transactions": market.recent_transactions,
+    "filter_previous_period_compat": selection.filter_previous_period_compat,
+    "earliest_selected_month": selection.earliest_selected_month,
+    "selection_is_empty": selection.selection_is_empty,
+}
+
+
+@pytest.mark.parametrize("sel", SELECTIONS, ids=lambda s: f"{s.as_of}-{s.period}-{len(s.flat_types or ['all'])}")
+@pytest.mark.parametrize("name", sorted(SELECTION_QUERIES))
+def test_other_selections(spark, sf001, duck_sf001, name, sel):
+    df = SELECTION_QUERIES[name](catalog.facts(spark, sf001), sel)
+    assert_same(df, duck_sf001, oracle.oracle_sql(name, sel))
