@@ -5,10 +5,23 @@ Each function takes (spark, tables_dir), the folder holding `<name>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm import quality_rules, source_mixing
+from flatledger.llm import (
+    best_fit_packing,
+    language_id,
+    permutation_index,
+    phrase_dedup,
+    quality_rules,
+    simhash_near_dedup,
+    source_mixing,
+    suffix_array_dedup,
+    token_files,
+    toxicity,
+)
 from flatledger.sources.tables import read_table
 
 
@@ -40,3 +53,66 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     mixed = source_mixing.mix(spark, docs, mix_levels(), MIX_WEIGHTS, carry=["doc_id"], seed=17)
     return mixed.select("row.doc_id", "domain", "language", "origin", "n_tokens", "epoch")
+
+
+def vocabulary() -> str:
+    """The vocabulary file that documents are encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document, or piece of one, lies in training sequences of 4096 tokens."""
+    return best_fit_packing.pack(spark, read_table(spark, tables_dir, "documents"), vocabulary())
+
+
+def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as bit-packed token files; return what they hold for each document."""
+    return token_files.round_trip(spark, read_table(spark, tables_dir, "documents"), vocabulary())
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and group of near copies."""
+    found = simhash_near_dedup.near_duplicates(spark, read_table(spark, tables_dir, "documents"), shingle=4, radius=4)
+    digits = F.lower(F.lpad(F.hex("fp"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return permutation_index.nearest(spark, vectors, F.col("vec_id") % 100 == 0)
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each document's language with a model trained on four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    known = docs.where(~language_id.held_out(F.col("doc_id")))
+    model = language_id.train(known.select(F.col("doc_id").alias("id"), "text", "lang"))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document's toxicity with a lexicon learned from the labels of four fifths."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~language_id.held_out(F.col("doc_id")))
+    lexicon = toxicity.learn(
+        spark, docs.select(F.col("doc_id").alias("id"), "text"), labels.select(F.col("doc_id").alias("id"), "toxic")
+    )
+    held_out = language_id.held_out(F.col("doc_id")).alias("held_out")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, lexicon).select("doc_id", held_out, "score", predicted)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents")
+    left = suffix_array_dedup.remove_repeats(spark, docs, width=400, keep_first=False)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return left.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word phrases that occur earlier."""
+    left = phrase_dedup.remove_phrases(spark, read_table(spark, tables_dir, "documents"), width=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

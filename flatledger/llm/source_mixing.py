@@ -96,6 +96,7 @@ def mix(
     budget: float | None = None,
     max_epochs: float = 4,
     seed: int = 0,
+    at_least_once: bool = False,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
     """Choose documents so that the leaves reach their share of `budget` tokens (words).
@@ -105,6 +106,9 @@ def mix(
     `weights` holds a weight for each node by its path; nodes without one weigh 1,
     and weight 0 leaves a subtree out.  `budget` is the corpus size by default.
 
+    With `at_least_once`, leaves beyond their share aren't cut: all of their
+    documents are used once, and the other leaves are repeated towards their share.
+
     A leaf's last epoch ends with the document that reaches its target, so it may
     exceed that by less than one document.  Null levels form the group `unknown`.
     Rows that repeat an id are used together.  Documents without words are used in
@@ -122,7 +126,9 @@ def mix(
     leaves = sizes.groupBy(*names).agg(F.sum("n_tokens").alias("supply"), F.count(F.lit(1)).alias("n_docs"))
     leaves = stored(spark, leaves, "leaves")
     plan = leaf_budgets(leaves, names, weights, budget, max_epochs)
-    epochs = F.when(F.col("supply") > 0, F.floor(F.col("target") / F.col("supply") + 1e-9)).otherwise(0)
+    if at_least_once:
+        plan = plan.withColumn("target", F.greatest("target", F.col("supply").cast("double")))
+    epochs = F.when(F.col("supply") > 0, F.floor(F.col("target") / F.col("supply") + 1e-9)).otherwise(int(at_least_once))
     plan = plan.withColumn("full_epochs", epochs.cast("int"))
     plan = plan.withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("full_epochs") * F.col("supply")))
     plan = stored(spark, plan.withColumn("rest", F.when(F.col("rest") < 1e-6 * F.col("supply"), 0.0).otherwise(F.col("rest"))), "mixing-plan")
