@@ -140,6 +140,9 @@ def trim_repeats(
     def trim(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
         out = []
         for t, a, b in zip(text, first, last):
+            if t is None or a is None:
+                out.append(t)
+                continue
             data = t.encode("utf-8", "surrogatepass")
             mask = covered(len(data), [{"first": x, "last": y} for x, y in zip(a, b)], width)
             out.append(np.frombuffer(data, np.uint8)[~mask].tobytes().decode("utf-8", "ignore"))
@@ -147,6 +150,6 @@ def trim_repeats(
 
     cut = F.pandas_udf(trim, "string")
     joined = rows.join(spans, "id", "left")
-    joined = joined.select("row", "spans", F.when(F.col("spans").isNotNull(), cut("text", "spans.first", "spans.last")).otherwise(F.col("text")).alias("text"))
+    joined = joined.select("row", "spans", cut("text", "spans.first", "spans.last").alias("text"))
     joined = joined.where("spans is null or text <> ''")
     return joined.select(*(F.col("text") if c == text else F.col("row")[c].alias(c) for c in docs.columns))
