@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from flatledger.llm.common import stored
 from flatledger.shipping import ship_package
 
-#: An anchor with more distinct segments is split.
-MAX_SEGMENTS = 2048
-#: Segments compared in one go, on average.
-SEGMENTS_PER_TASK = 8192
+#: Segments compared in one go, on average.  An anchor with more distinct ones is split.
+MAX_SEGMENTS = 4096
 #: Texts are anchored in stretches of so many units, so that a place fits in PLACE_BITS.
 STRETCH = 1 << 22
 PLACE_BITS = 23
@@ -175,6 +173,7 @@ def repeated_windows(
     anchors = docs.mapInArrow(anchor, "h long, s long, first int, last int, doc_id long")
     anchors = stored(spark, anchors, "anchors")
     shared = anchors.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
+    shared = stored(spark, shared, "shared-hashes")  # a join of stored tables can split a hot anchor
     anchors = stored(spark, anchors.join(shared, "h", "left_semi"), "shared-anchors")
 
     # A place in the corpus as one number that sorts like (doc_id, first).
@@ -189,12 +188,13 @@ def repeated_windows(
     copies = copies.select("doc_id", "first", "last")
 
     kinds = segments.groupBy("h").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    kinds = stored(spark, kinds, "segment-kinds")
     doc = F.floor(F.col("place") / F.lit(1 << 32).cast("decimal(12,0)")).cast("long")
     single = segments.join(kinds, "h").withColumn("doc_id", doc)
     first = (F.col("place") - doc.cast("decimal(38,0)") * F.lit(1 << 32).cast("decimal(12,0)")).cast("int")
     single = single.select("doc_id", F.struct("h", first.alias("first"), (first + F.col("more")).alias("last"), (F.col("kinds") > MAX_SEGMENTS).alias("split"), (F.col("n") > 1).alias("copied")).alias("segment"))
     single = stored(spark, single, "distinct-segments")
-    n_tasks = max(1, -(-single.count() // SEGMENTS_PER_TASK))
+    n_tasks = max(1, -(-single.count() // MAX_SEGMENTS))
     wanted = single.groupBy("doc_id").agg(F.collect_list("segment").alias("segments"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
