@@ -221,6 +221,9 @@ def repeated_windows(
 
     def match(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("first", "ascending")])
+        if keep_first:  # rows that repeat an id bring the same place twice; it isn't earlier than itself
+            at = np.stack([table["doc_id"].to_numpy(), table["first"].to_numpy()])
+            table = table.filter(pa.array(np.append(True, (at[:, 1:] != at[:, :-1]).any(axis=0))))
         earlier, anywhere = compare(table["part"].to_pylist())
         rows = []
         for doc, first, mask in zip(table["doc_id"].to_pylist(), table["first"].to_pylist(), earlier if keep_first else anywhere):

@@ -214,5 +214,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, id: str = "doc_id", t
     as one document and stay or go together.
     """
     found = near_duplicates(spark, docs, id, text, **options)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(stored(spark, gone, "near-copies"), docs[id].cast("long") == F.col("_gone"), "left_anti")
+    gone = stored(spark, found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(gone, docs[id].cast("long") == gone["doc_id"], "left_anti")

@@ -131,20 +131,24 @@ def density(weight: float, n_words: int, power: float) -> float:
 def cover(harmful: list[set[str]], log_odds: dict[str, float], least: int) -> list[str]:
     """Entries that together explain the harmful texts, the most telling first.
 
-    An entry is taken if it's in `least` texts that no earlier one explains.  Whole
-    words are also taken when they are surely telling, whatever stands beside them.
+    An entry is taken if it's in `least` texts that no earlier one explains, and
+    stays if the later ones leave it as many.  Whole words that are surely telling
+    are always taken, whatever stands beside them.
     """
     holders = defaultdict(set)
     for i, found in enumerate(harmful):
         for entry in found:
             holders[entry].add(i)
-    chosen, left = [], set(range(len(harmful)))
+    sure = lambda e: log_odds[e] >= SURE and not e.endswith(STEM)
+    chosen, explained = [], Counter()
     for entry in sorted(holders, key=lambda e: (-log_odds[e], e.endswith(STEM), -len(e), e)):
-        gained = holders[entry] & left
-        sure = log_odds[entry] >= SURE and not entry.endswith(STEM)
-        if sure or len(gained) >= least:
+        if sure(entry) or sum(not explained[i] for i in holders[entry]) >= least:
             chosen.append(entry)
-            left -= gained
+            explained.update(holders[entry])
+    for entry in reversed(chosen.copy()):
+        if not sure(entry) and sum(explained[i] == 1 for i in holders[entry]) < least:
+            chosen.remove(entry)
+            explained.subtract(holders[entry])
     return chosen
 
 
@@ -201,9 +205,12 @@ def learn(
             columns = [pa.array([r[0] for r in rows], pa.list_(pa.string())), pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, batch.column(2)], names=["pairs", "weight", "n_words", "toxic"])
 
-    rows = texts.mapInArrow(phrases, "pairs array<string>, weight double, n_words long, toxic int").collect()
+    sample = lambda: texts.mapInArrow(phrases, "pairs array<string>, weight double, n_words long, toxic int").collect()
+    rows = sample()
     seen = {y: Counter(p for r in rows if r["toxic"] == y for p in r["pairs"]) for y in (0, 1)}
     lexicon.exceptions = {p for p, n in seen[0].items() if n >= least and not seen[1][p]}
+    if lexicon.exceptions:
+        rows = sample()  # with the weights that the exceptions leave
     fit_scale(lexicon, [(r["weight"], r["n_words"], r["toxic"]) for r in rows])
     return lexicon
 
