@@ -30,11 +30,11 @@ UNBOUNDED_PERIOD = "From 2017"
 BOUNDED_PERIODS = [p for p in PERIOD_MONTHS if p != UNBOUNDED_PERIOD]
 
 # A month text `YYYY-MM` naming a real month.
-MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 # `YYYY-MM` or `YYYY-MM-DD`; the month part must be real and, when present,
 # the day must exist in that month (checked separately with try_to_date).
-MONTH_OR_DAY_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])(-[0-9]{2})?$"
+MONTH_OR_DAY_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])(-[0-9]{2})?\z"
 
 
 def period_months(period: str) -> int:

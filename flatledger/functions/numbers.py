@@ -13,23 +13,33 @@ from pyspark.sql import functions as F
 
 from ..schema import FLOOR_AREA_TYPE
 
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
-def null_or_number(col: Column) -> Column:
-    return col.isNull() | F.coalesce(col.rlike(NUMBER_PATTERN), F.lit(False))
+def _null_or_fits(col: Column, pattern: str, typed: Column) -> Column:
+    return col.isNull() | (F.coalesce(col.rlike(pattern), F.lit(False)) & typed.isNotNull())
 
 
-def null_or_integer(col: Column) -> Column:
-    return col.isNull() | F.coalesce(col.rlike(INTEGER_PATTERN), F.lit(False))
+def valid_floor_area(col: Column) -> Column:
+    """True for null and for a number that the column can hold."""
+    return _null_or_fits(col, NUMBER_PATTERN, floor_area(col))
+
+
+def valid_lease_year(col: Column) -> Column:
+    """True for null and for a whole number that the column can hold."""
+    return _null_or_fits(col, INTEGER_PATTERN, lease_year(col))
+
+
+def valid_price(col: Column) -> Column:
+    """True for null and for a finite number."""
+    return _null_or_fits(col, NUMBER_PATTERN, price(col)) & (col.isNull() | (F.abs(price(col)) < float("inf")))
 
 
 def floor_area(text: Column) -> Column:
-    """Validated number text to decimal(10,2), rounding half up to two places.
+    """Number text to decimal(10,2), rounding half up to two places.
 
-    A value too large for the column becomes null rather than failing a whole
-    bulk load.
+    Null when the value is too large for the column; such lines aren't valid.
     """
     return F.trim(text).try_cast(FLOOR_AREA_TYPE)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates
@@ -13,26 +13,13 @@ def list_transactions(facts: DataFrame) -> DataFrame:
     return facts.select("transaction_id", "month", "block", "street_name", "storey_range", "flat_type")
 
 
-def _double_text(x: Column) -> Column:
-    """Decimal text of a double that reads back to the same value.
+def stringify_transactions(facts: DataFrame) -> DataFrame:
+    """Every fact column as display text; nulls stay null.
 
-    Spark renders doubles below 1e-3 or from 1e7 up in scientific notation;
-    those go through a wide decimal instead, with trailing zeros trimmed.
+    A price is the shortest text that reads back to the same double, in scientific
+    notation where Spark's cast writes it so.
     """
-    plain = x.cast("string")
-    wide = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,9)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    in_plain_range = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7) | (x == 0)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(in_plain_range, plain).otherwise(wide)
-
-
-def stringify_transactions(facts: DataFrame) -> DataFrame:
-    """Every fact column as display text; nulls stay null."""
-    rendered = {
-        "month": F.date_format("month", "yyyy-MM-dd"),
-        "resale_price": _double_text(F.col("resale_price")),
-    }
+    rendered = {"month": F.date_format("month", "yyyy-MM-dd")}
     return facts.select(
         *[rendered.get(c, F.col(c).cast("string")).alias(c) for c in FACT_COLUMNS]
     )

@@ -217,9 +217,9 @@ def latest_id(facts: DataFrame) -> Column:
     return high_water_mark(facts).select("latest_id").scalar()
 
 
-def new_feed_records(facts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Typed feed records newer than the fact table's high-water mark."""
-    return normalize_feed_records(pages).where(F.col("transaction_id") > latest_id(facts))
+def new_feed_records(facts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Records of the typed feed newer than the fact table's high-water mark."""
+    return feed.where(F.col("transaction_id") > latest_id(facts))
 
 
 def records_to_ingest(
@@ -228,11 +228,12 @@ def records_to_ingest(
     """Typed records an incremental load takes above a high-water mark.
 
     Pages from the mark's page onwards are read, every page is filtered by
-    id, and each record takes the values of its latest fetch.
+    id, and each record takes the values of its latest fetch.  Records without an
+    id pass the filter, so that typing them fails the job.
     """
     start = mark - F.pmod(mark, F.lit(page_size))
     fetches = parsed_fetches(pages.where(F.col("page_offset") >= start)).where("good")
-    records = unpack_records(fetches).where(F.col("record_id") > mark)
+    records = unpack_records(fetches).where(F.col("record_id").isNull() | (F.col("record_id") > mark))
     latest = latest_per_record(records, keep_order)
     return type_records(latest, *(FETCH_ID if keep_order else []))
 

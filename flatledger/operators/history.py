@@ -30,9 +30,9 @@ def quarantine_reason(h: DataFrame) -> Column:
     return (
         F.when(missing_key, F.lit("missing_key"))
         .when(~dates.valid_month_or_day_text(h.month), F.lit("bad_month"))
-        .when(~numbers.null_or_number(h.floor_area_sqm), F.lit("bad_floor_area"))
-        .when(~numbers.null_or_integer(h.lease_commence_date), F.lit("bad_lease"))
-        .when(~numbers.null_or_number(h.resale_price), F.lit("bad_price"))
+        .when(~numbers.valid_floor_area(h.floor_area_sqm), F.lit("bad_floor_area"))
+        .when(~numbers.valid_lease_year(h.lease_commence_date), F.lit("bad_lease"))
+        .when(~numbers.valid_price(h.resale_price), F.lit("bad_price"))
     )
 
 
@@ -60,6 +60,15 @@ def valid_typed_lines(history: DataFrame) -> DataFrame:
     )
 
 
+def sale_keys(history: DataFrame) -> DataFrame:
+    """The key columns of every valid line, repeats included.
+
+    Merging lines on the key never removes a key, so questions about months, flat
+    types or ids alone are answered here without the merge's shuffle and sort.
+    """
+    return valid_typed_lines(history).select(*KEY)
+
+
 def typed_history_rows(history: DataFrame) -> DataFrame:
     """One typed row per distinct valid line (source_file, line_no).
 

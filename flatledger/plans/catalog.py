@@ -44,6 +44,22 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.bulk_load_history(history_table(spark, tables_dir))
 
 
+def sale_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys of F, for questions that need no other column."""
+    return history.sale_keys(history_table(spark, tables_dir))
+
+
+def typed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed feed, written once to the checkpoint folder.
+
+    Writing types every column of every record, so a bad one fails the job even
+    where a query reads few columns or rows.
+    """
+    path = scratch_path(spark, "typed_feed")
+    feed.normalize_feed_records(pages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.read_table(spark, tables_dir, t.FEED_PAGES)
 
@@ -120,11 +136,11 @@ def stringify_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_views.month_labels(facts(spark, tables_dir))
+    return fact_views.month_labels(sale_keys(spark, tables_dir))
 
 
 def distinct_flat_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_views.distinct_flat_types(facts(spark, tables_dir))
+    return fact_views.distinct_flat_types(sale_keys(spark, tables_dir))
 
 
 # --- selection ------------------------------------------------------------
@@ -146,11 +162,11 @@ def filter_previous_period_compat(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def earliest_selected_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.earliest_selected_month(facts(spark, tables_dir), REPORT_SELECTION)
+    return selection.earliest_selected_month(sale_keys(spark, tables_dir), REPORT_SELECTION)
 
 
 def selection_is_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.selection_is_empty(facts(spark, tables_dir), REPORT_SELECTION)
+    return selection.selection_is_empty(sale_keys(spark, tables_dir), REPORT_SELECTION)
 
 
 # --- market figures ---------------------------------------------------------
@@ -350,11 +366,11 @@ def normalize_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.high_water_mark(facts(spark, tables_dir))
+    return feed.high_water_mark(sale_keys(spark, tables_dir))
 
 
 def new_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.new_feed_records(facts(spark, tables_dir), pages(spark, tables_dir))
+    return feed.new_feed_records(sale_keys(spark, tables_dir), typed_feed(spark, tables_dir))
 
 
 def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,9 +380,7 @@ def late_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     classify every record), so it is written once as a table in the shared
     checkpoint folder instead of being parsed twice.
     """
-    path = scratch_path(spark, "typed_feed")
-    feed.normalize_feed_records(pages(spark, tables_dir)).write.mode("errorifexists").parquet(path)
-    return feed.late_feed_records(spark.read.parquet(path))
+    return feed.late_feed_records(typed_feed(spark, tables_dir))
 
 
 def reconcile_history_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +390,7 @@ def reconcile_history_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missed_feed_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.missed_feed_edits(facts(spark, tables_dir), feed.normalize_feed_records(pages(spark, tables_dir)))
+    return feed.missed_feed_edits(facts(spark, tables_dir), typed_feed(spark, tables_dir))
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

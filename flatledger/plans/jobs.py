@@ -43,7 +43,8 @@ def incremental_ingest(spark: SparkSession, fact_path: str, pages: DataFrame, ou
     _distinct_target(fact_path, output_path)
     base = read_fact_table(spark, fact_path)
     new = feed.records_to_ingest(pages, feed.latest_id(base))
-    write_fact_table(changes.upsert(base, new), output_path)
+    # Every new id is above the mark and the id is part of the key: nothing is replaced.
+    write_fact_table(base.unionByName(new.select(*base.columns)), output_path)
 
 
 def apply_change_requests(
@@ -62,8 +63,17 @@ def seed_dimensions(towns: DataFrame, planning_areas: DataFrame, out_dir: str) -
     regions.distinct_names(planning_areas).write.mode("errorifexists").parquet(os.path.join(out_dir, "planning_areas"))
 
 
+#: For writing text exactly, and reading it back: outer spaces stay and quotes are doubled.
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**EXACT_CSV).csv(path)
 
 
 def export_addresses(facts: DataFrame, path: str) -> DataFrame:

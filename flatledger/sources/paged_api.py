@@ -13,6 +13,10 @@ costs O(log n) requests.  A page that answers "not found" is skipped when
 `missing` is `skip` (for feeds with gaps, where `end_offset` must be given)
 and fails the read otherwise.
 
+A single range ends at the first empty page.  With several ranges, an empty page
+before the end fails the read: other ranges can't know of it, and would return
+records that lie beyond the end of the feed.
+
 `url` is a template with an `{offset}` placeholder, for example
 `https://host/api/datastore_search?resource_id=x&limit=100&offset={offset}`.
 
@@ -79,9 +83,10 @@ def _text(value) -> str | None:
 
 
 class OffsetRange(InputPartition):
-    def __init__(self, first: int, stop: int):
+    def __init__(self, first: int, stop: int, alone: bool = True):
         self.first = first
         self.stop = stop
+        self.alone = alone
 
 
 class PagedApiReader(DataSourceReader):
@@ -140,7 +145,7 @@ class PagedApiReader(DataSourceReader):
             first = self.start + i * per * self.page_size
             stop = min(end, first + per * self.page_size)
             if first < stop:
-                ranges.append(OffsetRange(first, stop))
+                ranges.append(OffsetRange(first, stop, alone=parts == 1))
         return ranges
 
     def read(self, partition: OffsetRange) -> Iterator[tuple]:
@@ -149,6 +154,8 @@ class PagedApiReader(DataSourceReader):
             if records is None:
                 continue
             if not records:
+                if not partition.alone:
+                    raise ValueError(f"the feed ends at {offset}; give that as end_offset, or read with partitions=1")
                 return
             for r in records:
                 yield (offset, int(r["_id"]), *[_text(r.get(c)) for c in FEED_TEXT_FIELDS])

@@ -13,7 +13,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def _matches(spark: SparkSession, pattern: str) -> bool:
@@ -33,7 +32,6 @@ def land_once(batch: DataFrame, log_dir: str, batch_id: int) -> None:
 
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame | None:
     """Every landed batch, with its `batch_id`; None before the first batch."""
-    try:
-        return spark.read.parquet(log_dir).drop("attempt")
-    except AnalysisException:
+    if not _matches(spark, os.path.join(log_dir, "batch_id=*")):
         return None
+    return spark.read.parquet(log_dir).drop("attempt")

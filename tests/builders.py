@@ -9,18 +9,18 @@ from decimal import Decimal
 from flatledger.schema import FACT_SCHEMA
 
 SAMPLE = dict(
-    transaction_id=17681,
+    transaction_id=90517,
     month=dt.date(2017, 1, 1),
-    town="ANG MO KIO",
+    town="ASHWELL",
     flat_type="2 ROOM",
-    block="406",
-    street_name="ANG MO KIO AVE 10",
+    block="27B",
+    street_name="QUARRY LANE 3",
     storey_range="10 TO 12",
     floor_area_sqm=Decimal("44.00"),
     flat_model="Improved",
-    lease_commence_date=1979,
-    remaining_lease="61 years 04 months",
-    resale_price=232000.0,
+    lease_commence_date=1984,
+    remaining_lease="70 years 02 months",
+    resale_price=301500.0,
 )
 
 
@@ -34,19 +34,19 @@ def facts_df(spark, rows):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
-def record(i: int, month: str = "2017-01", town: str = "ANG MO KIO", price: str = "232000", **extra):
+def record(i: int, month: str = "2017-01", town: str = "ASHWELL", price: str = "301500", **extra):
     rec = {
         "_id": i,
         "month": month,
         "town": town,
         "flat_type": "2 ROOM",
-        "block": "406",
-        "street_name": "ANG MO KIO AVE 10",
+        "block": "27B",
+        "street_name": "QUARRY LANE 3",
         "storey_range": "10 TO 12",
         "floor_area_sqm": "44",
         "flat_model": "Improved",
-        "lease_commence_date": "1979",
-        "remaining_lease": "61 years 04 months",
+        "lease_commence_date": "1984",
+        "remaining_lease": "70 years 02 months",
         "resale_price": price,
     }
     rec.update(extra)

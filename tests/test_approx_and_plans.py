@@ -74,9 +74,9 @@ def test_quarantine_reason_order(spark):
         (1, "2019-13", "A", "3 ROOM", "NA", "x", "1 TO 3", "f1", 1),  # bad month and area: month first
         (2, "2019-05", "A", "3 ROOM", "NA", "x", "1 TO 3", "f1", 2),  # bad area and price: area first
         (3, "2019/05", None, "3 ROOM", "67", "1", "1 TO 3", "f1", 3),  # missing town comes first
-        (4, "2019-05-01", "A", "3 ROOM", " 67.5 ", "+1979", "1 TO 3", "f1", 4),  # valid
-        (5, "2019-02-30", "A", "3 ROOM", "67", "1979", "1 TO 3", "f1", 5),  # no such day
-        (6, "2019-05", "A", "3 ROOM", "67", "1979.0", "1 TO 3", "f1", 6),  # lease with a fraction
+        (4, "2019-05-01", "A", "3 ROOM", " 67.5 ", "+1984", "1 TO 3", "f1", 4),  # valid
+        (5, "2019-02-30", "A", "3 ROOM", "67", "1984", "1 TO 3", "f1", 5),  # no such day
+        (6, "2019-05", "A", "3 ROOM", "67", "1984.0", "1 TO 3", "f1", 6),  # lease with a fraction
     ]
     df = spark.createDataFrame(
         [(i, m, t, ft, a, lease, s, "B", "ST", "M", None, "S$1" if i == 2 else "1", f, n, dt.datetime(2020, 1, 1)) for i, m, t, ft, a, lease, s, f, n in rows],
@@ -88,5 +88,5 @@ def test_quarantine_reason_order(spark):
     assert reasons == {1: "bad_month", 2: "bad_floor_area", 3: "missing_key", 5: "bad_month", 6: "bad_lease"}
     kept = history.bulk_load_history(df).collect()
     assert [(r.transaction_id, str(r.floor_area_sqm), r.lease_commence_date, r.month) for r in kept] == [
-        (4, "67.50", 1979, dt.date(2019, 5, 1))
+        (4, "67.50", 1984, dt.date(2019, 5, 1))
     ]

@@ -15,8 +15,8 @@ from .builders import facts_df, fact_row
 ROWS = [
     (94, "2023-10", "BEDOK", "3 ROOM"),
     (95, "2023-11", "BEDOK", "3 ROOM"),
-    (96, "2023-12", "ANG MO KIO", "3 ROOM"),
-    (97, "2024-01", "ANG MO KIO", "4 ROOM"),
+    (96, "2023-12", "ASHWELL", "3 ROOM"),
+    (97, "2024-01", "ASHWELL", "4 ROOM"),
     (98, "2024-01", "YISHUN", "5 ROOM"),
     (99, "2024-02", "BEDOK", "3 ROOM"),
     (100, "2024-03", "BEDOK", "4 ROOM"),
@@ -55,16 +55,16 @@ def test_current_counts(facts):
 
 def test_previous_windows(facts):
     prev = {r.town: r.units_sold for r in market.previous_units_by_town(facts, sel()).collect()}
-    assert prev == {"ANG MO KIO": 2, "BEDOK": 1}
+    assert prev == {"ASHWELL": 2, "BEDOK": 1}
     compat = selection.filter_previous_period_compat(facts, sel())
     assert sorted(r.transaction_id for r in compat.collect()) == [96, 97, 98]
 
 
 def test_default_deltas(facts):
     ranking = market.town_delta_ranking(facts, sel())
-    assert deltas(ranking) == [("BEDOK", 2), ("TAMPINES", 2), ("KALLANG/WHAMPOA", 1), ("ANG MO KIO", -2)]
+    assert deltas(ranking) == [("BEDOK", 2), ("TAMPINES", 2), ("KALLANG/WHAMPOA", 1), ("ASHWELL", -2)]
     assert market.biggest_gain(facts, sel()).first().town == "BEDOK"
-    assert market.biggest_loss(facts, sel()).first().town == "ANG MO KIO"
+    assert market.biggest_loss(facts, sel()).first().town == "ASHWELL"
 
 
 def test_compat_deltas(facts):
@@ -98,8 +98,8 @@ def test_unbounded_period_has_no_gain_or_loss(facts):
 
 def test_market_figures_flags(facts):
     figures = {r.town: r for r in market.market_figures(facts, sel()).collect()}
-    assert figures["BEDOK"].is_biggest_gain and figures["ANG MO KIO"].is_biggest_loss
-    assert figures["ANG MO KIO"].sales_rank is None and figures["ANG MO KIO"].units_sold == 0
+    assert figures["BEDOK"].is_biggest_gain and figures["ASHWELL"].is_biggest_loss
+    assert figures["ASHWELL"].sales_rank is None and figures["ASHWELL"].units_sold == 0
     assert [figures[t].sales_rank for t in ("BEDOK", "TAMPINES", "KALLANG/WHAMPOA")] == [1, 2, 3]
 
 
@@ -115,10 +115,10 @@ def test_empty_selection_keeps_previous_towns(facts):
 
 
 def test_filled_regions_drop_unlisted_towns(spark, facts):
-    names = spark.createDataFrame([("ANG MO KIO",), ("BEDOK",), ("BEDOK",), ("KALLANG/WHAMPOA",), ("Bedok",)], "name string")
+    names = spark.createDataFrame([("ASHWELL",), ("BEDOK",), ("BEDOK",), ("KALLANG/WHAMPOA",), ("Bedok",)], "name string")
     counts = market.units_sold_by_town(facts, sel())
     filled = {r.name: r.units_sold for r in regions.sales_filled(counts, names).collect()}
-    assert filled == {"ANG MO KIO": 0, "BEDOK": 3, "KALLANG/WHAMPOA": 1, "Bedok": 0}
+    assert filled == {"ASHWELL": 0, "BEDOK": 3, "KALLANG/WHAMPOA": 1, "Bedok": 0}
 
 
 def test_unknown_period_raises():

@@ -14,7 +14,7 @@ from flatledger.sources.history_csv import read_history_csv
 from flatledger.sources.store import KeyedStore, write_fact_table
 from flatledger.sources.tables import read_fact_table
 
-from .builders import contiguous_feed, fact_row, facts_df
+from .builders import contiguous_feed, fact_row, facts_df, page_body
 
 
 @pytest.fixture
@@ -64,6 +64,25 @@ def test_fact_table_layout_and_replacement(spark, tmp_dir):
     assert back.dtypes == facts_df(spark, rows).dtypes
 
 
+def test_ranges_never_return_records_beyond_the_end(spark, served_feed, tmp_dir):
+    with open(os.path.join(tmp_dir, "page-100.json"), "w", encoding="utf-8") as f:
+        f.write(page_body(100, []))
+    paged_api.register(spark)
+    reader = spark.read.format("paged_api").option("url", served_feed).option("end_offset", 400)
+    assert reader.option("partitions", 1).load().count() == 100
+    with pytest.raises(Exception, match="feed ends at 100"):
+        reader.option("partitions", 4).load().count()
+
+
+def test_exported_text_is_exact(spark, tmp_dir):
+    streets = ["ELM RD ", "ELM RD", 'THE "OLD" RD', "A, B RD"]
+    rows = [fact_row(transaction_id=i, block="7", street_name=s) for i, s in enumerate(streets)]
+    path = os.path.join(tmp_dir, "exact")
+    jobs.export_addresses(facts_df(spark, rows), path)
+    back = spark.read.options(**jobs.EXACT_CSV).csv(path)
+    assert sorted(r["street_name"] for r in back.collect()) == sorted(streets)
+
+
 def test_address_export_csv(spark, tmp_dir):
     rows = [fact_row(block="BLK 12", street_name="ELM RD"), fact_row(transaction_id=2, block=None)]
     path = os.path.join(tmp_dir, "addresses")
@@ -78,7 +97,7 @@ def test_history_csv_reader(spark, tmp_dir):
     path = os.path.join(tmp_dir, "export.csv")
     with open(path, "w") as f:
         f.write("transaction_id,month,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,remaining_lease,resale_price\n")
-        f.write("1,2017-01,ANG MO KIO,2 ROOM,007,X ST,10 TO 12,44,Improved,1979,61 years,232000\n")
+        f.write("1,2017-01,ASHWELL,2 ROOM,007,X ST,10 TO 12,44,Improved,1984,61 years,301500\n")
     text = read_history_csv(spark, path).first()
     assert text.block == "007" and text.month == "2017-01"
     inferred = read_history_csv(spark, path, infer_schema=True).first()
@@ -91,7 +110,7 @@ def test_keyed_store_overwrites_on_key(spark, tmp_dir):
     store.append(facts_df(spark, [fact_row(transaction_id=1), fact_row(transaction_id=2)]))
     store.append(facts_df(spark, [fact_row(transaction_id=2, resale_price=1.0), fact_row(transaction_id=3)]))
     got = {r.transaction_id: r.resale_price for r in store.read().collect()}
-    assert got == {1: 232000.0, 2: 1.0, 3: 232000.0}
+    assert got == {1: 301500.0, 2: 1.0, 3: 301500.0}
 
 
 def test_geocode_lookup(spark):

@@ -63,7 +63,7 @@ def test_stream_restart_equals_batch(spark, tmp_dir):
     batched = read_fact_table(spark, batch_out)
     assert sorted(streamed.collect()) == sorted(batched.collect())
     by_id = {r.transaction_id: r for r in streamed.where(F.col("transaction_id") > 120).collect()}
-    assert by_id[121].resale_price == 232000.0
+    assert by_id[121].resale_price == 301500.0
     assert len(by_id) == 30
 
 
@@ -85,7 +85,7 @@ def test_monthly_counts_follow_refetches(spark, tmp_dir):
     land(spark, fetches[:2], landing)
     monthly.start_monthly_units_stream(spark, landing, state).awaitTermination()
     before = {(r.month, r.town): r.units_sold for r in monthly.monthly_units(spark, state).collect()}
-    assert before == {(dt.date(2017, 1, 1), "ANG MO KIO"): 150}
+    assert before == {(dt.date(2017, 1, 1), "ASHWELL"): 150}
     for row in fetches[2:]:
         land(spark, [row], landing)
     monthly.start_monthly_units_stream(spark, landing, state, max_files_per_trigger=1).awaitTermination()
