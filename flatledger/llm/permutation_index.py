@@ -52,8 +52,14 @@ class InvertedFiles:
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """`n` vectors in the order of a hash of their ids: a sample of fixed size."""
-    rows = vectors.orderBy(F.xxhash64(F.lit(5), "vec_id"), "vec_id").limit(n).select("vector").collect()
+    """`n` different vectors in the order of a hash of their ids: a sample of fixed size.
+
+    Equal pivots would fill the nearest places of many orders without telling them apart.
+    """
+    order = [F.xxhash64(F.lit(5), F.col("vec_id")), F.col("vec_id")]
+    different = vectors.groupBy(F.xxhash64("vector")).agg(F.min("vec_id").alias("vec_id"))
+    chosen = different.orderBy(*order).limit(n).select("vec_id")
+    rows = vectors.join(chosen, "vec_id").orderBy(*order).select("vector").collect()
     return np.array([r["vector"] for r in rows], dtype=np.float64)
 
 
@@ -74,7 +80,8 @@ def nearest(
     Returns query_id, rank (from 1), vec_id and score, the Euclidean distance of
     the original vectors in double precision; ties go to the smaller id.  The
     pivots are a sample of `n_pivots` vectors; every vector is indexed.  In each
-    block, the `share` ranked best by footrule, and `least` at least, are measured.
+    block, the `share` ranked best by footrule, and `least` at least, are measured;
+    of equal footrules, the smaller ids.
 
     Vectors that are null, zero, or have null or non-finite components take no
     part, nor do those of another length than the first pivot's.  Rows that repeat
@@ -101,12 +108,17 @@ def nearest(
         if len(known) and len(asked):
             known = known.sort_values("vec_id")
             ids, x = known["vec_id"].to_numpy(), np.stack(known["vector"].to_numpy())
+            n = max(least, int(share * len(ids))) + 1
+            # Equal vectors are found in id order: after k of them, and the query itself, no other can be.
+            equal = pd.Series([v.tobytes() for v in x + 0.0])
+            findable = (equal.groupby(equal).cumcount() <= k).to_numpy()
+            ids, x = ids[findable], x[findable]
+            n, position = min(len(ids), n), np.arange(len(ids))
             q = np.stack(asked["vector"].to_numpy())
             reach = min(depth, len(pivots))
             files = InvertedFiles(orders(x, pivots, reach), len(pivots))
-            n = min(len(ids), max(least, int(share * len(ids))) + 1)
             for query, order, v in zip(asked["vec_id"], orders(q, pivots, reach), q):
-                found = np.sort(np.argpartition(files.footrule(order), n - 1)[:n])
+                found = np.sort(np.argpartition(files.footrule(order) * len(ids) + position, n - 1)[:n])
                 found = found[ids[found] != query]
                 score = np.sqrt(((x[found] - v) ** 2).sum(axis=1))
                 best = np.argsort(score, kind="stable")[:k]

@@ -120,3 +120,24 @@ def test_neighbours_match_brute_force(spark):
     assert not found
     assert hits >= 0.9 * 150
     assert permutation_index.nearest(spark, table.where("false"), F.lit(True)).count() == 0
+
+
+def test_neighbours_among_many_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 16))
+    equal = np.sort(rng.permutation(1500)[:500])
+    x[equal] = x[equal[0]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in permutation_index.nearest(spark, table, F.col("vec_id") % 20 == 0, least=300, share=0.2).collect():
+        found[r["query_id"]].append((r["rank"], r["vec_id"]))
+    hits = others = 0
+    for q in range(0, 1500, 20):
+        got = [i for _, i in sorted(found[q])]
+        if q in equal:
+            assert got == [i for i in equal if i != q][:10]
+        else:
+            distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+            hits += len(set(got) & set([i for i in np.argsort(distance, kind="stable") if i != q][:10]))
+            others += 10
+    assert hits >= 0.9 * others
