@@ -33,8 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document once, and those of sources below their share again."""
-    mixed = source_mixing.mix(spark, docs, mix_levels(), MIX_WEIGHTS, max_epochs=2, seed=17, at_least_once=True)
+    """As many tokens as before, with each source at its target share."""
+    mixed = source_mixing.mix(spark, docs, mix_levels(), MIX_WEIGHTS, seed=17)
     return mixed.select("row.*")
 
 
