@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from flatledger.llm import (
     best_fit_packing,
+    centroid_clusters,
     language_id,
     permutation_index,
     phrase_dedup,
     quality_rules,
+    shard_tree,
     simhash_near_dedup,
     source_mixing,
     suffix_array_dedup,
     token_files,
     toxicity,
+    whitening,
 )
+from flatledger.llm.common import stored
 from flatledger.sources.tables import read_table
 
 
@@ -116,3 +120,39 @@ def remove_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 20-word phrases that occur earlier."""
     left = phrase_dedup.remove_phrases(spark, read_table(spark, tables_dir, "documents"), width=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates on the four strongest components.
+
+    A deviation beyond 64 bits is null.
+    """
+    white = whitening.whiten(spark, read_table(spark, tables_dir, "embeddings"), k=4, scale=256)
+    return white.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster and distance, with every cluster's inertia and a digest of its centroid."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found, centroids = centroid_clusters.cluster(spark, vectors, length=64, k=8, rounds=10, seed=3, scale=1024)
+    found = stored(spark, found, "clusters")
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    of_cluster = lambda values: F.get(F.array(*values), F.col("cluster"))
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        of_cluster([F.lit(inertia.get(i, 0)).cast("long") for i in range(len(centroids))]).alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of_cluster([F.sha2(F.lit(",".join(map(str, c))), 256) for c in centroids.tolist()]).alias("centroid_sha256"),
+    )
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of 24 shards each document is in, and which it would be in with one more."""
+    docs = read_table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + F.lit(8)).cast("long").alias("size")
+    sized = docs.select("doc_id", size, F.crc32(text.cast("binary")).alias("text_crc32"))
+    dealt = shard_tree.deal(sized, shard_tree.even_tree(24), grown=shard_tree.even_tree(25))
+    return dealt.select("row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
