@@ -10,9 +10,9 @@ GEOCODE_SUFFIX = ", SINGAPORE"
 
 # The boundary map's description is an HTML attribute table; the planning
 # area's name is the cell right after the `PLN_AREA_N` header cell, with exactly
-# one space between the two tags.
+# one space between the two tags.  A name has no line feed.
 AREA_NAME_MARKER = "PLN_AREA_N</th> <td>"
-AREA_NAME_PATTERN = r"(?s)PLN_AREA_N</th> <td>(.*?)</td>"
+AREA_NAME_PATTERN = r"PLN_AREA_N</th> <td>([^\n]*?)</td>"
 
 
 def build_address(block: Column, street: Column) -> Column:

@@ -10,11 +10,14 @@ partitioning is reused and only the (smaller) change side is shuffled.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import dates
-from ..schema import FACT_COLUMNS, FLOOR_AREA_TYPE, KEY
+from ..schema import FACT_COLUMNS, FLOOR_AREA_TYPE, KEY, VALUE_COLUMNS
 from .latest import latest_by
 
 ACTIONS = ("upsert", "delete")
@@ -126,6 +129,34 @@ def apply_change_requests(facts: DataFrame, requests: DataFrame) -> DataFrame:
     Keys whose last request is a delete disappear; keys whose last request
     is an upsert take its values; other rows are kept as they are.
     """
-    last = last_request_per_key(requests).withColumn("_changed", F.lit(True))
+    return apply_changes(facts, last_request_per_key(requests))
+
+
+def net_changes(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """One change per key, with its `action`: newer feed records, then requests on top of them.
+
+    `records` has at most one row per key.
+    """
+    last = last_request_per_key(requests)
+    untouched = records.select(*FACT_COLUMNS).join(last.select(*KEY), KEY, "left_anti")
+    return untouched.withColumn("action", F.lit("upsert")).unionByName(last)
+
+
+def effects(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that alter `base`, with their `effect`: added, removed or changed.
+
+    An upsert of a row that is already there with equal values has none, nor has a
+    delete of a key that isn't.
+    """
+    stored = base.select(*KEY, *[F.col(c).alias(f"old_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("known"))
+    known, upsert = F.col("known").isNotNull(), F.col("action") == "upsert"
+    same = functools.reduce(operator.and_, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in VALUE_COLUMNS])
+    effect = F.when(upsert & ~known, "added").when(upsert & ~same, "changed").when(~upsert & known, "removed")
+    joined = changes.join(stored, KEY, "left").withColumn("effect", effect)
+    return joined.where("effect is not null").select(*FACT_COLUMNS, "action", "effect")
+
+
+def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """`base` after one change per key: upserts set whole rows, deletes remove them."""
     survives = F.col("c._changed").isNull() | (F.col("c.action") == "upsert")
-    return _merge(facts, last, keep=survives)
+    return _merge(base, changes.withColumn("_changed", F.lit(True)), keep=survives)

@@ -16,6 +16,7 @@ single task is cheap at any scale.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,14 @@ from .selection import (
 
 RECENT_LIMIT = 100
 
+#: Columns of `market_sections`: the part's name, then those of each part.
+SECTION_COLUMNS = [
+    "section",
+    *("town", "units_sold", "previous_units", "units_sold_delta"),
+    *("sales_rank", "delta_rank", "is_biggest_gain", "is_biggest_loss", "rank"),
+    *[c for c in FACT_COLUMNS if c != "town"],
+    *("name", "scale_max", "feature_name", "geometry_type", "coordinates"),
+]
 
 
 def _by_units() -> list[Column]:
@@ -294,3 +303,31 @@ def market_report(
         area_map=region_map_layer(counts, planning_areas, boundaries),
         counts=counts,
     )
+
+
+def market_sections(
+    facts: DataFrame, sel: Selection, towns: DataFrame, planning_areas: DataFrame, boundaries: DataFrame
+) -> DataFrame:
+    """All dashboard datasets of one selection as one table.
+
+    `section` is figures, recent, towns_map or areas_map; a row has the columns of its
+    dataset, and nulls in those that only others have.  `facts` is read once per
+    dataset, so pass a stored table, or `rows_compared` of one.
+    """
+    from .regions import region_map_layer
+
+    counts = units_sold_by_town(facts, sel)
+    sections = {
+        "figures": market_figures(facts, sel),
+        "recent": recent_transactions(facts, sel),
+        "towns_map": region_map_layer(counts, towns, boundaries),
+        "areas_map": region_map_layer(counts, planning_areas, boundaries),
+    }
+    named = [df.select(F.lit(name).alias("section"), "*") for name, df in sections.items()]
+    together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return together.select(*SECTION_COLUMNS)
+
+
+def rows_compared(facts: DataFrame, sel: Selection) -> DataFrame:
+    """The sales that any dataset of a selection looks at: its period and the one before."""
+    return filter_flat_types(facts.where(F.col("month") > sel.previous_lower()), sel.flat_types)

@@ -42,6 +42,16 @@ def drop_z_coordinates(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def boundary_table(boundaries: DataFrame) -> DataFrame:
+    """Every feature with its area's name and its outline as [lon, lat] points."""
+    return boundaries.select(
+        "feature_name",
+        text.extract_area_name(F.col("description")).alias("area_name"),
+        "geometry_type",
+        fjson.polygons_without_z(F.col("geometry_type"), F.col("coordinates")).alias("polygons"),
+    )
+
+
 def sales_filled(counts: DataFrame, names: DataFrame) -> DataFrame:
     """Every distinct list name with its units sold, 0 where nothing sold.
 

@@ -13,11 +13,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import addresses, changes, feed, history, market, regions, selection
+from ..operators import addresses, changes, feed, history, located, market, prices, regions, selection
 from ..operators import facts as fact_views
 from ..operators.selection import Selection
+from ..schema import KEY
 from ..session import scratch_path
-from ..sources import store
+from ..sources import month_updates, store
 from ..sources import tables as t
 from ..sources.tables import read_fact_table
 from . import jobs
@@ -31,6 +32,15 @@ REPORT_SELECTION = Selection(
     flat_types=("3 ROOM", "4 ROOM", "5 ROOM", "MULTI GENERATION"),
 )
 
+# The selection that the refreshed table is reported for: the month before mid-December 2026.
+LATEST_MONTH = Selection(as_of=_dt.date(2026, 12, 15), period="Past 1 Month")
+
+# The dashboard's view on opening: the month before mid-December 2024, all flat types.
+DASHBOARD_MONTH = Selection(as_of=_dt.date(2024, 12, 15), period="Past 1 Month")
+
+# Sales from this month on are compared with what earlier ones say about them.
+PRICE_CUTOFF = _dt.date(2024, 1, 1)
+
 # Page offset the crawl query starts from.
 CRAWL_START = 0
 
@@ -233,6 +243,14 @@ def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "figures"))
 
 
+def market_recent_and_layers(spark: SparkSession, tables_dir: str, sel: Selection = DASHBOARD_MONTH) -> DataFrame:
+    """Everything the dashboard shows for one selection, as sections of one table."""
+    rows = t.written_once(spark, market.rows_compared(facts(spark, tables_dir), sel), "dashboard_rows")
+    return market.market_sections(
+        rows, sel, towns(spark, tables_dir), planning_areas(spark, tables_dir), boundaries(spark, tables_dir)
+    )
+
+
 def monthly_units_by_town(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.monthly_units_by_town(facts(spark, tables_dir))
 
@@ -247,6 +265,35 @@ def period_comparison_all_periods(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+# --- prices -----------------------------------------------------------------
+
+def price_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_trends(facts(spark, tables_dir))
+
+
+def resale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.resale_price_index(facts(spark, tables_dir))
+
+
+def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price estimates for later sales; the model reads the sales several times."""
+    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    return prices.estimate_prices(sales, PRICE_CUTOFF)
+
+
+def sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the feature table of all sales and read it back."""
+    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    return t.written_once(spark, located.sale_features(sales, responses(spark, tables_dir)), "sale_features")
+
+
+def units_by_located_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per planning area, by where the sales' addresses lie on the map."""
+    sales = t.written_once(spark, facts(spark, tables_dir).select(*KEY, "block", "street_name"), "sales")
+    areas = regions.boundary_table(boundaries(spark, tables_dir))
+    return located.units_by_located_area(sales, responses(spark, tables_dir), areas, planning_areas(spark, tables_dir))
+
+
 # --- regions ----------------------------------------------------------------
 
 def seed_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,21 +458,43 @@ def delete_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.delete_misses(facts(spark, tables_dir), requests(spark, tables_dir))
 
 
+def _stored_facts(spark: SparkSession, tables_dir: str) -> str:
+    """The fact table in a fresh folder, in the form that takes updates."""
+    path = scratch_path(spark, "live_facts")
+    month_updates.create(spark, facts(spark, tables_dir), path)
+    return path
+
+
 def apply_change_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk-load, apply the change requests into a new table and read it back."""
-    fact_path, _ = _bulk_loaded(spark, tables_dir)
-    root = scratch_path(spark, "changed")
-    out, rejects = os.path.join(root, "facts"), os.path.join(root, "rejects")
-    jobs.apply_change_requests(spark, fact_path, requests(spark, tables_dir), out, rejects)
-    return read_fact_table(spark, out)
+    """Apply the change requests to the stored fact table and read it back."""
+    path = _stored_facts(spark, tables_dir)
+    jobs.apply_change_requests(spark, path, requests(spark, tables_dir), scratch_path(spark, "rejects"))
+    return month_updates.read(spark, path)
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bulk-load, then ingest newer feed records into a new table and read it back."""
-    fact_path, _ = _bulk_loaded(spark, tables_dir)
-    out = scratch_path(spark, "ingested")
-    jobs.incremental_ingest(spark, fact_path, pages(spark, tables_dir), out)
-    return read_fact_table(spark, out)
+    """Add newer feed records to the stored fact table and read it back."""
+    path = _stored_facts(spark, tables_dir)
+    jobs.incremental_ingest(spark, path, pages(spark, tables_dir))
+    return month_updates.read(spark, path)
+
+
+def update_changed_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update the stored fact table from feed and requests; report what changed per month."""
+    path = _stored_facts(spark, tables_dir)
+    return jobs.update_from_sources(spark, path, pages(spark, tables_dir), requests(spark, tables_dir))
+
+
+def refresh_and_report(spark: SparkSession, tables_dir: str, sel: Selection = LATEST_MONTH) -> DataFrame:
+    """Town figures on the table brought up to date from history, feed and manual requests."""
+    fresh = jobs.refresh(
+        spark,
+        history_table(spark, tables_dir),
+        pages(spark, tables_dir),
+        requests(spark, tables_dir),
+        scratch_path(spark, "refreshed"),
+    )
+    return market.market_figures(fresh, sel)
 
 
 def keyed_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,21 +11,25 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from .catalog import REPORT_SELECTION
+from .catalog import DASHBOARD_MONTH, LATEST_MONTH, REPORT_SELECTION
 from ..operators.selection import Selection
 
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Shared CTE files, in dependency order.
-SHARED_CTES = ["fact_table", "selection", "feed_records", "geocode_answers", "change_requests"]
+SHARED_CTES = ["fact_table", "selection", "feed_records", "geocode_answers", "change_requests", "refreshed_facts"]
 
 # Queries whose results are, by definition, another query's.
 SAME_AS = {
     "streaming_ingest": "incremental_ingest",
     "write_fact_table": "bulk_load_history",
+    "load_csv_exports": "bulk_load_history",
     "keyed_store_append": "upsert_transactions",
 }
 
+# Queries that report on another selection than the rest.
+SELECTIONS = {"refresh_and_report": LATEST_MONTH, "market_recent_and_layers": DASHBOARD_MONTH}
+
 
 def _quote(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
@@ -51,8 +55,9 @@ def query_names() -> list[str]:
     return sorted(names | set(SAME_AS))
 
 
-def oracle_sql(name: str, sel: Selection = REPORT_SELECTION) -> str:
+def oracle_sql(name: str, sel: Selection | None = None) -> str:
     """One DuckDB statement computing the named query's expected rows."""
+    sel = sel or SELECTIONS.get(name, REPORT_SELECTION)
     body = (SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text().strip()
     ctes = [params_cte(sel)] + [(SQL_DIR / f"{c}.sql").read_text().strip() for c in SHARED_CTES]
     head = "WITH " + ",\n".join(ctes)
@@ -61,5 +66,5 @@ def oracle_sql(name: str, sel: Selection = REPORT_SELECTION) -> str:
     return f"{head}\n{body}"
 
 
-def all_oracle_sql(sel: Selection = REPORT_SELECTION) -> dict[str, str]:
-    return {name: oracle_sql(name, sel) for name in query_names()}
+def all_oracle_sql() -> dict[str, str]:
+    return {name: oracle_sql(name) for name in query_names()}

@@ -1,12 +1,5 @@
-WITH last AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY month, town, flat_type, storey_range, transaction_id
-                                              ORDER BY requested_at DESC, request_id DESC) AS rn FROM valid_reqs)
-  WHERE rn = 1
-)
-SELECT f.* FROM facts f
-WHERE NOT EXISTS (SELECT 1 FROM last r WHERE r.month = f.month AND r.town = f.town AND r.flat_type = f.flat_type
-                  AND r.storey_range = f.storey_range AND r.transaction_id = f.transaction_id)
+SELECT f.* FROM facts f ANTI JOIN last_requests r USING (month, town, flat_type, storey_range, transaction_id)
 UNION ALL
 SELECT transaction_id, month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model,
        lease_commence_date, remaining_lease, resale_price
-FROM last WHERE action = 'upsert'
+FROM last_requests WHERE action = 'upsert'

@@ -1,5 +1,5 @@
 SELECT feature_name,
-       CASE WHEN regexp_matches(description, '(?s)PLN_AREA_N</th> <td>(.*?)</td>')
-            THEN regexp_extract(description, '(?s)PLN_AREA_N</th> <td>(.*?)</td>', 1)
+       CASE WHEN regexp_matches(description, 'PLN_AREA_N</th> <td>([^\n]*?)</td>')
+            THEN regexp_extract(description, 'PLN_AREA_N</th> <td>([^\n]*?)</td>', 1)
             ELSE description END AS area_name
 FROM boundary_features

@@ -3,8 +3,8 @@ WITH filled AS (
   FROM (SELECT DISTINCT name FROM towns) n LEFT JOIN units u ON u.town = n.name
 ),
 features AS (
-  SELECT CASE WHEN regexp_matches(description, '(?s)PLN_AREA_N</th> <td>(.*?)</td>')
-              THEN regexp_extract(description, '(?s)PLN_AREA_N</th> <td>(.*?)</td>', 1)
+  SELECT CASE WHEN regexp_matches(description, 'PLN_AREA_N</th> <td>([^\n]*?)</td>')
+              THEN regexp_extract(description, 'PLN_AREA_N</th> <td>([^\n]*?)</td>', 1)
               ELSE description END AS name,
          feature_name, geometry_type, coordinates
   FROM boundary_features

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import FACT_COLUMNS, FACT_SCHEMA
+from ..session import scratch_path
 
 HISTORY = "resale_history"
 FEED_PAGES = "feed_pages"
@@ -41,3 +42,13 @@ def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
 def read_dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A name list (towns or planning areas); one column `name`."""
     return read_table(spark, tables_dir, name).select("name")
+
+
+def written_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """`df` as a table under the shared checkpoint folder, for several later reads.
+
+    Computing it here also fails the job on a bad row before anything else is written.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

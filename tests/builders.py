@@ -9,18 +9,18 @@ from decimal import Decimal
 from flatledger.schema import FACT_SCHEMA
 
 SAMPLE = dict(
-    transaction_id=90517,
-    month=dt.date(2017, 1, 1),
-    town="ASHWELL",
-    flat_type="2 ROOM",
-    block="27B",
-    street_name="QUARRY LANE 3",
-    storey_range="10 TO 12",
-    floor_area_sqm=Decimal("44.00"),
-    flat_model="Improved",
-    lease_commence_date=1984,
-    remaining_lease="70 years 02 months",
-    resale_price=301500.0,
+    transaction_id=70001,
+    month=dt.date(2021, 9, 1),
+    town="LARKMOOR",
+    flat_type="EXECUTIVE",
+    block="8C",
+    street_name="TANNERY WALK",
+    storey_range="22 TO 24",
+    floor_area_sqm=Decimal("138.50"),
+    flat_model="Terrace",
+    lease_commence_date=2003,
+    remaining_lease="81 years",
+    resale_price=655000.0,
 )
 
 
@@ -34,19 +34,19 @@ def facts_df(spark, rows):
     return spark.createDataFrame(rows, FACT_SCHEMA)
 
 
-def record(i: int, month: str = "2017-01", town: str = "ASHWELL", price: str = "301500", **extra):
+def record(i: int, month: str = "2021-09", town: str = "LARKMOOR", price: str = "655000", **extra):
     rec = {
         "_id": i,
         "month": month,
         "town": town,
-        "flat_type": "2 ROOM",
-        "block": "27B",
-        "street_name": "QUARRY LANE 3",
-        "storey_range": "10 TO 12",
-        "floor_area_sqm": "44",
-        "flat_model": "Improved",
-        "lease_commence_date": "1984",
-        "remaining_lease": "70 years 02 months",
+        "flat_type": "EXECUTIVE",
+        "block": "8C",
+        "street_name": "TANNERY WALK",
+        "storey_range": "22 TO 24",
+        "floor_area_sqm": "138.5",
+        "flat_model": "Terrace",
+        "lease_commence_date": "2003",
+        "remaining_lease": "81 years",
         "resale_price": price,
     }
     rec.update(extra)

@@ -23,16 +23,16 @@ def test_smoke_scenario(spark):
     base = facts_df(spark, [fact_row(transaction_id=1)])
     sample = facts_df(spark, [fact_row()])
     step1 = changes.upsert(base, sample)
-    assert ids(step1) == [1, 90517]
-    key_of_1 = spark.createDataFrame([(dt.date(2017, 1, 1), "ASHWELL", "2 ROOM", "10 TO 12", 1)], KEY)
+    assert ids(step1) == [1, 70001]
+    key_of_1 = spark.createDataFrame([(dt.date(2021, 9, 1), "LARKMOOR", "EXECUTIVE", "22 TO 24", 1)], KEY)
     step2 = changes.delete(step1, key_of_1)
-    assert ids(step2) == [90517]
+    assert ids(step2) == [70001]
     step3 = changes.delete(step2, key_of_1)
-    assert ids(step3) == [90517]
+    assert ids(step3) == [70001]
     step4 = changes.upsert(step3, facts_df(spark, [fact_row(resale_price=250000.0)]))
     assert [r.resale_price for r in step4.collect()] == [250000.0]
     step5 = changes.upsert(step4, facts_df(spark, [fact_row(town="BEDOK")]))
-    assert ids(step5) == [90517, 90517]
+    assert ids(step5) == [70001, 70001]
 
 
 def test_upsert_is_idempotent(spark):
@@ -53,10 +53,10 @@ def requests_df(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def req(rid, minute, action, tid=90517, month="2017-01", town="ASHWELL", price=None):
+def req(rid, minute, action, tid=70001, month="2021-09", town="LARKMOOR", price=None):
     t = dt.datetime(2025, 1, 1, 0, minute)
-    values = ("27B", "QUARRY LANE 3", 44.555, "Improved", 1984, None, price) if action == "upsert" else (None,) * 7
-    return (rid, t, action, tid, month, town, "2 ROOM", "10 TO 12", *values)
+    values = ("8C", "TANNERY WALK", 44.555, "Terrace", 2003, None, price) if action == "upsert" else (None,) * 7
+    return (rid, t, action, tid, month, town, "EXECUTIVE", "22 TO 24", *values)
 
 
 def test_change_requests_apply_in_order(spark):
@@ -78,10 +78,10 @@ def test_change_requests_apply_in_order(spark):
         ],
     )
     out = {r.transaction_id: r for r in changes.apply_change_requests(base, reqs).collect()}
-    assert list(out) == [90517]
-    assert out[90517].resale_price == 320000.0
-    assert str(out[90517].floor_area_sqm) == "44.56"
-    assert out[90517].remaining_lease is None
+    assert list(out) == [70001]
+    assert out[70001].resale_price == 320000.0
+    assert str(out[70001].floor_area_sqm) == "44.56"
+    assert out[70001].remaining_lease is None
     rejects = {r.request_id: r.reason for r in changes.change_request_rejects(reqs).collect()}
     assert rejects == {8: "bad_action", 9: "bad_month", 10: "missing_key"}
     misses = {r.request_id for r in changes.delete_misses(base, reqs).collect()}
@@ -125,9 +125,9 @@ def test_scalars(spark):
 @pytest.mark.parametrize(
     "address,block,street",
     [
-        ("27B QUARRY LANE 3", "27B", "QUARRY LANE 3"),
+        ("8C TANNERY WALK", "8C", "TANNERY WALK"),
         ("BLK 5 MAIN RD", "BLK", "5 MAIN RD"),
-        ("27B ", "27B", None),
+        ("8C ", "8C", None),
         ("  12   ELM  RD ", "12", "ELM  RD "),
     ],
 )
@@ -160,7 +160,7 @@ def test_drop_z(spark):
 
 
 def test_address_keeps_nulls(spark):
-    df = spark.createDataFrame([("27B", None), (None, "X"), ("1", "A ST")], "b string, s string")
+    df = spark.createDataFrame([("8C", None), (None, "X"), ("1", "A ST")], "b string, s string")
     got = [r[0] for r in df.select(text.build_address(F.col("b"), F.col("s"))).collect()]
     assert got == [None, None, "1 A ST"]
 

@@ -10,7 +10,6 @@ import pytest
 from flatledger.operators import addresses
 from flatledger.plans import jobs
 from flatledger.sources import paged_api
-from flatledger.sources.history_csv import read_history_csv
 from flatledger.sources.store import KeyedStore, write_fact_table
 from flatledger.sources.tables import read_fact_table
 
@@ -79,7 +78,7 @@ def test_exported_text_is_exact(spark, tmp_dir):
     rows = [fact_row(transaction_id=i, block="7", street_name=s) for i, s in enumerate(streets)]
     path = os.path.join(tmp_dir, "exact")
     jobs.export_addresses(facts_df(spark, rows), path)
-    back = spark.read.options(**jobs.EXACT_CSV).csv(path)
+    back = spark.read.options(header=True, **jobs.EXACT_CSV).csv(path)
     assert sorted(r["street_name"] for r in back.collect()) == sorted(streets)
 
 
@@ -92,25 +91,12 @@ def test_address_export_csv(spark, tmp_dir):
     assert [tuple(r) for r in back.collect()] == [("BLK", "12 ELM RD")]
 
 
-def test_history_csv_reader(spark, tmp_dir):
-    # A made-up two-line export.
-    path = os.path.join(tmp_dir, "export.csv")
-    with open(path, "w") as f:
-        f.write("transaction_id,month,town,flat_type,block,street_name,storey_range,floor_area_sqm,flat_model,lease_commence_date,remaining_lease,resale_price\n")
-        f.write("1,2017-01,ASHWELL,2 ROOM,007,X ST,10 TO 12,44,Improved,1984,61 years,301500\n")
-    text = read_history_csv(spark, path).first()
-    assert text.block == "007" and text.month == "2017-01"
-    inferred = read_history_csv(spark, path, infer_schema=True).first()
-    assert inferred.block == 7
-    assert text.source_file.endswith("export.csv")
-
-
 def test_keyed_store_overwrites_on_key(spark, tmp_dir):
     store = KeyedStore(spark, os.path.join(tmp_dir, "store"))
     store.append(facts_df(spark, [fact_row(transaction_id=1), fact_row(transaction_id=2)]))
     store.append(facts_df(spark, [fact_row(transaction_id=2, resale_price=1.0), fact_row(transaction_id=3)]))
     got = {r.transaction_id: r.resale_price for r in store.read().collect()}
-    assert got == {1: 301500.0, 2: 1.0, 3: 301500.0}
+    assert got == {1: 655000.0, 2: 1.0, 3: 655000.0}
 
 
 def test_geocode_lookup(spark):

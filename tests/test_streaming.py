@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flatledger.operators import feed
 from flatledger.plans import jobs
+from flatledger.sources import month_updates
 from flatledger.sources.store import write_fact_table
 from flatledger.sources.tables import read_fact_table
 from flatledger.streaming import ingest, monthly
@@ -59,24 +60,24 @@ def test_stream_restart_equals_batch(spark, tmp_dir):
     streamed = ingest.current_fact_table(spark, base_path, state)
 
     batch_out = os.path.join(tmp_dir, "batch")
-    jobs.incremental_ingest(spark, base_path, spark.read.parquet(landing), batch_out)
-    batched = read_fact_table(spark, batch_out)
+    month_updates.create(spark, read_fact_table(spark, base_path), batch_out)
+    jobs.incremental_ingest(spark, batch_out, spark.read.parquet(landing))
+    batched = month_updates.read(spark, batch_out)
     assert sorted(streamed.collect()) == sorted(batched.collect())
     by_id = {r.transaction_id: r for r in streamed.where(F.col("transaction_id") > 120).collect()}
-    assert by_id[121].resale_price == 301500.0
+    assert by_id[121].resale_price == 655000.0
     assert len(by_id) == 30
 
 
 def test_rerun_on_own_output_adds_nothing(spark, tmp_dir):
-    base_path = os.path.join(tmp_dir, "base")
-    write_fact_table(facts_df(spark, [fact_row(transaction_id=i) for i in range(1, 51)]), base_path)
+    path = os.path.join(tmp_dir, "facts")
+    month_updates.create(spark, facts_df(spark, [fact_row(transaction_id=i) for i in range(1, 51)]), path)
     pages = spark.createDataFrame(made_up_fetches(), PAGES_SCHEMA)
-    once, twice = os.path.join(tmp_dir, "once"), os.path.join(tmp_dir, "twice")
-    jobs.incremental_ingest(spark, base_path, pages, once)
-    jobs.incremental_ingest(spark, once, pages, twice)
-    a, b = read_fact_table(spark, once), read_fact_table(spark, twice)
-    assert a.count() == 150
-    assert sorted(a.collect()) == sorted(b.collect())
+    jobs.incremental_ingest(spark, path, pages)
+    once = month_updates.read(spark, path).collect()
+    jobs.incremental_ingest(spark, path, pages)
+    assert len(once) == 150
+    assert sorted(month_updates.read(spark, path).collect()) == sorted(once)
 
 
 def test_monthly_counts_follow_refetches(spark, tmp_dir):
@@ -85,7 +86,7 @@ def test_monthly_counts_follow_refetches(spark, tmp_dir):
     land(spark, fetches[:2], landing)
     monthly.start_monthly_units_stream(spark, landing, state).awaitTermination()
     before = {(r.month, r.town): r.units_sold for r in monthly.monthly_units(spark, state).collect()}
-    assert before == {(dt.date(2017, 1, 1), "ASHWELL"): 150}
+    assert before == {(dt.date(2021, 9, 1), "LARKMOOR"): 150}
     for row in fetches[2:]:
         land(spark, [row], landing)
     monthly.start_monthly_units_stream(spark, landing, state, max_files_per_trigger=1).awaitTermination()
@@ -97,4 +98,4 @@ def test_monthly_counts_follow_refetches(spark, tmp_dir):
         .collect()
     )
     assert after == {(r.month, r.town): r.n for r in expected}
-    assert after[(dt.date(2017, 1, 1), "BEDOK")] == 1
+    assert after[(dt.date(2021, 9, 1), "BEDOK")] == 1
