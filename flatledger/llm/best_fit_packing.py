@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatledger.llm.common import stored
+from flatledger.llm.common import frugal, stored
 from flatledger.llm.tokens import encoder
 from flatledger.shipping import ship_package
 
@@ -87,12 +87,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, id: str, text: str, end_id: i
     """Cut each document's ids, followed by `end_id`, into pieces of at most `capacity`."""
     ship_package()
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, np.array([end_id], dtype="<u4").tobytes()
+        words, end = encoder(vocabulary), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(words.as_py()) + end
+            for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = words.encode(body.as_py()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     piece = ids[at : at + 4 * capacity]
                     rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece)))
@@ -102,6 +103,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id: str, text: str, end_id: i
                 else [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        words.rest()
 
     return docs.select(F.col(id).cast("long"), F.col(text)).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text: the longest runs without white space; none for a null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP_PATTERN), "")
+
+
+def give_back() -> None:
+    """Return freed memory of this Python process to the machine.
+
+    Spark keeps Python workers for later tasks.  Without this, each would hold on to
+    the freed heap of its largest batch, on top of what the next stage needs.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`task`, a function over batches, that gives back its memory when it ends."""
+
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from task(batches)
+        finally:
+            give_back()
+
+    return run

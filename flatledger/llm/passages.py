@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm.common import stored
+from flatledger.llm.common import frugal, give_back, stored
 from flatledger.shipping import ship_package
 
 #: Segments compared in one go, on average.  An anchor with more distinct ones is split.
@@ -159,6 +159,7 @@ def repeated_windows(
     """
     ship_package()
 
+    @frugal
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, names = Hasher(), ["h", "s", "first", "last", "doc_id"]
         types = (np.int64, np.int64, np.int32, np.int32, np.int64)
@@ -197,6 +198,7 @@ def repeated_windows(
     n_tasks = max(1, -(-single.count() // MAX_SEGMENTS))
     wanted = single.groupBy("doc_id").agg(F.collect_list("segment").alias("segments"))
 
+    @frugal
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The segments' texts; of split ones the windows' hashes instead."""
         hasher = Hasher()
@@ -228,6 +230,8 @@ def repeated_windows(
         rows = []
         for doc, first, mask in zip(table["doc_id"].to_pylist(), table["first"].to_pylist(), earlier if keep_first else anywhere):
             rows += [(doc, first + a, first + b) for a, b in zip(*(x.tolist() for x in runs_of(mask)))]
+        del table, earlier, anywhere
+        give_back()
         return pa.Table.from_batches([_spans(rows)])
 
     task = F.pmod(F.xxhash64("key"), F.lit(n_tasks)).alias("task")

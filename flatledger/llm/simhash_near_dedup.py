@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm.common import stored
+from flatledger.llm.common import frugal, stored
 from flatledger.llm.components import connected_components
 from flatledger.shipping import ship_package
 
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, id: str, text: str, shingle: int) -> DataFrame
     """doc_id and fp, the fingerprint as a signed 64-bit number, of every row."""
     ship_package()
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
@@ -172,6 +173,7 @@ def near_links(spark: SparkSession, reps: DataFrame, radius: int) -> DataFrame:
     groups = groups.where(F.size("members") > 1).select("members")
     ship_package()
 
+    @frugal
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(0)

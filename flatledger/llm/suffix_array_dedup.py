@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm.common import stored
+from flatledger.llm.common import frugal, give_back, stored
 from flatledger.llm.passages import Windows, by_document, byte_units, covered, repeated_windows, runs_of
 from flatledger.shipping import ship_package
 
@@ -102,6 +102,7 @@ def remove_repeats(
     spans = repeated_spans(spark, texts, width, keep_first)
     ship_package()
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, gone, removed = [], [], [], []
@@ -146,6 +147,7 @@ def trim_repeats(
             data = t.encode("utf-8", "surrogatepass")
             mask = covered(len(data), [{"first": x, "last": y} for x, y in zip(a, b)], width)
             out.append(np.frombuffer(data, np.uint8)[~mask].tobytes().decode("utf-8", "ignore"))
+        give_back()
         return pd.Series(out, dtype=object)
 
     cut = F.pandas_udf(trim, "string")

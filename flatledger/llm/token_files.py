@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatledger.llm.common import stored
+from flatledger.llm.common import frugal, stored
 from flatledger.llm.tokens import encoder
 from flatledger.session import scratch_path
 from flatledger.shipping import ship_package
@@ -112,6 +112,7 @@ def write_tokens(
     """
     ship_package()
 
+    @frugal
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary)
         end = np.array([end_id], dtype="<u4").tobytes()
@@ -132,6 +133,7 @@ def write_tokens(
                 held += len(one) // 4
         if ids:
             yield close()
+        words.rest()
 
     ordered = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id")

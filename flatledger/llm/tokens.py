@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
+import threading
 import types
 
 import numpy as np
@@ -15,6 +16,8 @@ import numpy as np
 #: Words kept per worker process; later new words are encoded each time.
 MAX_WORDS = 600_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Seconds without use after which a worker process drops its words.
+REST = 10.0
 #: White space that `str.split` cuts at and the tokenizer may not.
 OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -53,6 +56,12 @@ class WordEncoder(dict):
             self[word] = ids
         return ids
 
+    def rest(self) -> None:
+        """Drop the words soon, unless another task uses them first."""
+        self.timer = threading.Timer(REST, self.clear)
+        self.timer.daemon = True
+        self.timer.start()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
@@ -72,4 +81,6 @@ def encoder(path: str) -> WordEncoder:
     kept = sys.modules.setdefault("_word_encoders", types.ModuleType("_word_encoders")).__dict__
     if path not in kept:
         kept[path] = WordEncoder(path)
+    if timer := getattr(kept[path], "timer", None):
+        timer.cancel()
     return kept[path]
