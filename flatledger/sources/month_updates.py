@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schema import FACT_COLUMNS, FACT_SCHEMA
+from ..schema import FACT_SCHEMA
 from .store import clustered
 
 _COMMITS = "month date, attempt string, replaces boolean, version int"
@@ -37,8 +37,8 @@ def _commit(spark: SparkSession, rows: DataFrame, months: DataFrame | None, path
     """Write `rows`, then list them: as the whole content of `months`, or as added to their months."""
     attempt = uuid.uuid4().hex
     folder = os.path.join(path, "facts", f"attempt={attempt}")
-    clustered(rows.select(*FACT_COLUMNS)).write.mode("errorifexists").partitionBy("month").parquet(folder)
-    written = spark.read.schema(FACT_SCHEMA).parquet(folder).select("month").distinct()
+    clustered(rows).write.mode("errorifexists").partitionBy("month").parquet(folder)
+    written = spark.read.schema("month date").parquet(folder).distinct()
     # A row without a month makes the version known even if no month is concerned.
     listed = (written if months is None else months).select("month").union(spark.range(1).select(F.lit(None).cast("date")))
     listed = listed.select("month", F.lit(attempt).alias("attempt"), F.lit(months is not None).alias("replaces"))
@@ -64,8 +64,8 @@ def replace(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str)
     _commit(spark, rows, months, path, _next_version(spark, path))
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """The table as it is now.  Filters on month still prune folders.
+def read(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
+    """The table as it is now, with the columns of `schema`.  Filters on month still prune folders.
 
     The driver sees one row per month and live write, not data.
     """
@@ -75,7 +75,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     for r in live.select("attempt", "month").collect():
         months.setdefault(r["attempt"], []).append(r["month"])
     if not months:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    rows = spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("attempt", T.StringType())])).parquet(os.path.join(path, "facts"))
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("attempt", T.StringType())])).parquet(os.path.join(path, "facts"))
     is_live = reduce(or_, [(F.col("attempt") == a) & F.col("month").isin(m) for a, m in months.items()])
-    return rows.where(is_live).select(*FACT_COLUMNS)
+    return rows.where(is_live).select(*schema.names)

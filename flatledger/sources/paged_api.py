@@ -15,11 +15,19 @@ and fails the read otherwise.
 
 A single range ends at the first empty page.  With several ranges, an empty page
 before the end fails the read: other ranges can't know of it, and would return
-records that lie beyond the end of the feed.
+records that lie beyond the end of the feed.  `fetch_feed` reads in ranges all the
+same: it has empty pages marked, finds the first of all ranges, and drops what lies
+beyond it.
+
+As a stream, the source follows an API that grows.  Its position is the number of
+records taken, counted from offset 0; a page that was partly filled is fetched again
+for the rest.  The end is looked for on the driver and starts from the last known one.
 
 `url` is a template with an `{offset}` placeholder, for example
 `https://host/api/datastore_search?resource_id=x&limit=100&offset={offset}`.
 
+When following a feed, `missing` can be `end`: pages beyond the end answer "not found".
+
 Register once per session with `register(spark)`, then
 `spark.read.format("paged_api").option("url", ...).load()`.
 """
@@ -32,11 +40,13 @@ import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from ..schema import FEED_TEXT_FIELDS
 from ..shipping import ship_package
+from .tables import written_once
 
 SOURCE_NAME = "paged_api"
 
@@ -82,6 +92,10 @@ def _text(value) -> str | None:
     return json.dumps(value)
 
 
+def _row(offset: int, record: dict) -> tuple:
+    return (offset, int(record["_id"]), *[_text(record.get(c)) for c in FEED_TEXT_FIELDS])
+
+
 class OffsetRange(InputPartition):
     def __init__(self, first: int, stop: int, alone: bool = True):
         self.first = first
@@ -98,16 +112,17 @@ class PagedApiReader(DataSourceReader):
             raise ValueError("start_offset must be a multiple of page_size")
         self.end = int(options["end_offset"]) if options.get("end_offset") else None
         self.max_partitions = int(options.get("partitions", 8))
-        self.skip_missing = options.get("missing", "error") == "skip"
+        self.missing = options.get("missing", "error")
+        self.mark_ends = options.get("mark_ends", "false") == "true"
         self.timeout = float(options.get("timeout", 30))
 
     def _get(self, offset: int) -> list | None:
         try:
             return page_records(fetch_page(self.url.format(offset=offset), self.timeout))
         except PageMissing:
-            if self.skip_missing:
-                return None
-            raise
+            if self.missing == "error":
+                raise
+            return [] if self.missing == "end" else None
 
     def _is_empty(self, offset: int) -> bool:
         records = self._get(offset)
@@ -115,14 +130,14 @@ class PagedApiReader(DataSourceReader):
             raise ValueError(f"page {offset} is missing; give end_offset for feeds with gaps")
         return not records
 
-    def _probe_end(self) -> int:
-        """First empty page at or after start, by doubling then bisection."""
+    def _probe_end(self, known: int) -> int:
+        """First empty page at or after `known`, by doubling then bisection."""
         step = self.page_size
-        last_full = self.start - step
-        probe = self.start
+        last_full = known - step
+        probe = known
         while not self._is_empty(probe):
             last_full = probe
-            probe = self.start + step
+            probe = known + step
             step *= 2
         lo, hi = last_full, probe
         while hi - lo > self.page_size:
@@ -134,15 +149,16 @@ class PagedApiReader(DataSourceReader):
         return hi
 
     def partitions(self) -> list[OffsetRange]:
-        end = self.end if self.end is not None else self._probe_end()
-        pages = max(0, -(-(end - self.start) // self.page_size))
-        if pages == 0:
-            return [OffsetRange(self.start, self.start)]
+        end = self.end if self.end is not None else self._probe_end(self.start)
+        return self._ranges(self.start, end) or [OffsetRange(self.start, self.start)]
+
+    def _ranges(self, start: int, end: int) -> list[OffsetRange]:
+        pages = max(0, -(-(end - start) // self.page_size))
         parts = min(self.max_partitions, pages)
-        per = -(-pages // parts)
+        per = -(-pages // max(parts, 1))
         ranges = []
         for i in range(parts):
-            first = self.start + i * per * self.page_size
+            first = start + i * per * self.page_size
             stop = min(end, first + per * self.page_size)
             if first < stop:
                 ranges.append(OffsetRange(first, stop, alone=parts == 1))
@@ -154,11 +170,47 @@ class PagedApiReader(DataSourceReader):
             if records is None:
                 continue
             if not records:
-                if not partition.alone:
+                if self.mark_ends:
+                    yield (offset, *[None] * (1 + len(FEED_TEXT_FIELDS)))
+                elif not partition.alone:
                     raise ValueError(f"the feed ends at {offset}; give that as end_offset, or read with partitions=1")
                 return
-            for r in records:
-                yield (offset, int(r["_id"]), *[_text(r.get(c)) for c in FEED_TEXT_FIELDS])
+            yield from (_row(offset, r) for r in records)
+
+
+class PagedApiFollower(PagedApiReader, DataSourceStreamReader):
+    """Takes the records that the API has gained since the last batch."""
+
+    def __init__(self, options: dict):
+        super().__init__(options)
+        self.known = self.start
+
+    def initialOffset(self) -> dict:
+        return {"records": self.start}
+
+    def latestOffset(self) -> dict:
+        end = self._probe_end(self.known)
+        if end == self.start:
+            return {"records": self.start}
+        # The last page may be filled up later, so it is where the next search starts.
+        self.known = end - self.page_size
+        return {"records": self.known + len(self._get(self.known))}
+
+    def partitions(self, start: dict, end: dict) -> list[OffsetRange]:
+        first = start["records"] - start["records"] % self.page_size
+        ranges = self._ranges(first, end["records"]) if start["records"] < end["records"] else []
+        for r in ranges:
+            r.taken, r.until = start["records"], end["records"]
+        return ranges
+
+    def read(self, partition: OffsetRange) -> Iterator[tuple]:
+        for offset in range(partition.first, partition.stop, self.page_size):
+            records = self._get(offset)
+            if len(records) < min(self.page_size, partition.until - offset):
+                raise ValueError(f"page {offset} has fewer records than before")
+            for place, r in enumerate(records, offset):
+                if partition.taken <= place < partition.until:
+                    yield _row(offset, r)
 
 
 class PagedApiDataSource(DataSource):
@@ -172,7 +224,22 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema) -> PagedApiReader:
         return PagedApiReader(dict(self.options))
 
+    def streamReader(self, schema) -> PagedApiFollower:
+        return PagedApiFollower(dict(self.options))
+
 
 def register(spark: SparkSession) -> None:
     ship_package()
     spark.dataSource.register(PagedApiDataSource)
+
+
+def fetch_feed(spark: SparkSession, url: str, end_offset: int, **options: str) -> DataFrame:
+    """The records from the start offset to the first empty page, fetched in parallel ranges.
+
+    `end_offset` bounds the search; how many ranges are fetched at once changes nothing.
+    """
+    register(spark)
+    reader = spark.read.format(SOURCE_NAME).options(url=url, end_offset=str(end_offset), mark_ends="true", **options)
+    pages = written_once(spark, reader.load(), "fetched_pages")
+    end = pages.where("record_id is null").agg(F.min("page_offset")).scalar()
+    return pages.where(F.col("record_id").isNotNull() & (end.isNull() | (F.col("page_offset") < end)))
