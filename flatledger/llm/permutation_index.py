@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatledger.llm.common import stored
+from flatledger.llm.vectors import usual_length
 from flatledger.shipping import ship_package
 
 #: Vectors in a block of the index, and queries in a block, on average.
@@ -72,7 +73,7 @@ def nearest(
     k: int = 10,
     n_pivots: int = 128,
     depth: int = 64,
-    share: float = 0.12,
+    share: float = 0.16,
     least: int = 1000,
 ) -> DataFrame:
     """The `k` nearest other vectors found for each row where `is_query` holds.
@@ -81,20 +82,21 @@ def nearest(
     the original vectors in double precision; ties go to the smaller id.  The
     pivots are a sample of `n_pivots` vectors; every vector is indexed.  In each
     block, the `share` ranked best by footrule, and `least` at least, are measured;
-    of equal footrules, the smaller ids.
+    of equal footrules, the smaller ids.  With a share of 1 all are, and the result is
+    exact.
 
     Vectors that are null, zero, or have null or non-finite components take no
-    part, nor do those of another length than the first pivot's.  Rows that repeat
-    an id are candidates once.
+    part, nor do those of another length than most.  Rows that repeat an id are
+    candidates once.
     """
     given = vectors.select(F.col(id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asked"))
     given = given.where(F.col("vec_id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["vec_id"])
     given = stored(spark, given, "vectors")
+    given = given.where(F.size("vector") == usual_length(given, "vector"))
     pivots = choose_pivots(given, n_pivots)
     schema = "query_id long, vec_id long, score double"
     if not len(pivots):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    given = given.where(F.size("vector") == len(pivots[0]))
     sizes = given.agg(F.count(F.lit(1)), F.count(F.when(F.col("asked"), 1))).first()
     blocks, query_blocks = (-(-n // BLOCK) or 1 for n in sizes)
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
 import corpus_pipeline
 
-from .rows import frame, sentence
+from .rows import clashing, documents, frame, sentence
 
 
 def test_a_large_source_is_cut_to_its_share(spark):
@@ -21,3 +22,28 @@ def test_a_large_source_is_cut_to_its_share(spark):
         words[r["source"]] += len(r["text"].split())
     assert set(words) == {"src0", "src1", "src2", "src3"}
     assert all(3000 <= n < 3020 for n in words.values())
+
+
+def packed(spark, docs, folder):
+    docs.write.parquet(os.path.join(folder, "documents.parquet"))
+    return corpus_pipeline.run(spark, folder).collect()
+
+
+def test_the_whole_chain_on_odd_rows(spark, tmp_dir):
+    """Nulls in every column, repeated rows, ties and columns named like those that steps add."""
+    rows = documents() + [(None, None, None, None, None), (500, "word " * 300, None, None, None)]
+    docs = clashing(frame(spark, rows).unionByName(frame(spark, rows[:4])))
+    got = packed(spark, docs, tmp_dir)
+    clean = {i for i, t, *_ in documents()[:60]}
+    assert len(clean & {r["doc_id"] for r in got}) >= 50
+    ends = Counter()
+    for r in got:
+        ends[r["sequence_id"]] += r["length"]
+    assert all(0 < n <= 4096 for n in ends.values())
+
+
+def test_the_whole_chain_without_usable_rows(spark, tmp_dir):
+    empty, blank = os.path.join(tmp_dir, "empty"), os.path.join(tmp_dir, "blank")
+    assert packed(spark, frame(spark, []), empty) == []
+    nulls = frame(spark, [(i, None, None, None, None) for i in range(5)])
+    packed(spark, nulls, blank)

@@ -27,6 +27,20 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, untrained).collect()} == {"und"}
 
 
+def test_a_large_language_sends_no_more_rows_than_a_small_one(spark):
+    rows = spark.range(60000).selectExpr("id", "if(id % 20 = 0, 'fr', 'en') as lang")
+    chosen = language_id._lowest_hashes(rows, 200)
+    assert dict(chosen.groupBy("lang").count().collect()) == {"en": 200, "fr": 200}
+    ranked = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert ranked.index("Window") < ranked.index("Join")  # the limit comes before the rows are dealt by language
+    hashed = rows.where("lang = 'en'").orderBy(F.shiftrightunsigned(F.xxhash64("id"), 1)).limit(200).select("id").collect()
+    assert {r[0] for r in hashed} == {r["id"] for r in chosen.where("lang = 'en'").collect()}
+
+
+def test_signs_are_no_letters():
+    assert [language_id.has_letter(t) for t in ("½ ² ٣ _ 12", "½ é", "中", "")] == [False, True, True, False]
+
+
 def test_toxic_words_are_learned_folded_and_excused(spark):
     rng = random.Random(4)
     rows, labels = [], []
@@ -122,6 +136,20 @@ def test_neighbours_match_brute_force(spark):
     assert permutation_index.nearest(spark, table.where("false"), F.lit(True)).count() == 0
 
 
+def test_exact_neighbours_of_vectors_of_mixed_lengths(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 24))
+    short = [(1000 + i, [1.0, float(i)]) for i in range(300)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + short, "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in permutation_index.nearest(spark, table, F.col("vec_id") % 20 == 0, share=1.0, least=1).collect():
+        found[r["query_id"]].append((r["rank"], r["vec_id"]))
+    assert set(found) == set(range(0, 400, 20))
+    for q, got in found.items():
+        distance = ((x - x[q]) ** 2).sum(axis=1)
+        assert [i for _, i in sorted(got)] == [i for i in np.argsort(distance, kind="stable") if i != q][:10]
+
+
 def test_neighbours_among_many_equal_vectors(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 16))
