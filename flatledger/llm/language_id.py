@@ -22,9 +22,14 @@ from flatledger.shipping import ship_package
 FEATURE_BITS = 15
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
+#: Letters, and signs such as `½` and `²` that are none.
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in LETTER.finditer(text))
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a whole text, lower-cased, and how often each occurs."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -73,7 +78,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability; `und` with 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0
         at, x = self.features(text)
         p = softmax((x @ self.weights[at] + self.bias) / self.temperature)
@@ -140,6 +145,21 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 20, 121), key=loss))
 
 
+def _lowest_hashes(labelled: DataFrame, n: int) -> DataFrame:
+    """The `n` rows of each language whose ids hash lowest.
+
+    Each task first drops hashes above a limit that lets some more than `n` rows of a
+    language pass, so a language with very many rows sends no more than a small one.
+    The margin is twelve standard deviations: that fewer pass will not happen.
+    """
+    sizes = labelled.groupBy("lang").count().select(F.col("lang").alias("of"), F.col("count").alias("size"))
+    place = F.shiftrightunsigned(F.xxhash64("id"), 1) / float(1 << 63)
+    # One row per language, as the model has columns.
+    passed = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(place * F.col("size") <= n + 12 * n**0.5 + 50)
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(place, "id"))
+    return passed.select("id", "lang", order.alias("nth")).where(F.col("nth") <= n)
+
+
 def train(labelled: DataFrame, max_per_language: int = 1500) -> Model:
     """Fit a model on `labelled`, with columns id, text and lang.
 
@@ -151,8 +171,7 @@ def train(labelled: DataFrame, max_per_language: int = 1500) -> Model:
     labelled = labelled.where("text is not null and lang is not null")
     n_docs, holds = document_frequencies(labelled.select("text"))
     idf = np.log((1 + n_docs) / (1 + holds)) + 0.05
-    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = labelled.select("id", "lang").withColumn("nth", order).where(F.col("nth") <= max_per_language)
+    chosen = _lowest_hashes(labelled.select("id", "lang"), max_per_language)
     sample = labelled.join(F.broadcast(chosen.select("id").distinct()), "id", "left_semi")
     ship_package()
 
