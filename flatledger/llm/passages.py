@@ -175,7 +175,7 @@ def repeated_windows(
     anchors = stored(spark, anchors, "anchors")
     shared = anchors.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h")
     shared = stored(spark, shared, "shared-hashes")  # a join of stored tables can split a hot anchor
-    anchors = stored(spark, anchors.join(shared, "h", "left_semi"), "shared-anchors")
+    anchors = stored(spark, anchors.join(dealt(shared), "h", "left_semi"), "shared-anchors")
 
     # A place in the corpus as one number that sorts like (doc_id, first).
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(1 << 32).cast("decimal(12,0)") + F.col("first")
@@ -183,7 +183,7 @@ def repeated_windows(
         F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.max(F.col("last") - F.col("first")).alias("more")
     )
     segments = stored(spark, segments, "segments")
-    copies = anchors.join(segments.where("n > 1").select("h", "s", "place"), ["h", "s"])
+    copies = anchors.join(dealt(segments.where("n > 1").select("h", "s", "place")), ["h", "s"])
     if keep_first:
         copies = copies.where(place > F.col("place"))
     copies = copies.select("doc_id", "first", "last")
@@ -218,7 +218,7 @@ def repeated_windows(
             for at in range(0, max(1, len(rows)), 50_000):
                 yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 50_000], t) for c, t in zip(columns, types)], names=["key", "doc_id", "first", "part"])
 
-    parts = docs.join(wanted, "doc_id").select("doc_id", "text", "segments")
+    parts = docs.join(dealt(wanted), "doc_id").select("doc_id", "text", "segments")
     parts = stored(spark, parts.mapInArrow(fetch, "key long, doc_id long, first int, part binary"), "segment-texts")
 
     def match(table: pa.Table) -> pa.Table:
@@ -254,6 +254,15 @@ def covered(n: int, spans: list[dict] | None, width: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """`df` for joins with texts or anchors that deal out both sides by key at any size.
+
+    What recurs in a corpus grows with it: left to itself, Spark would send it to all
+    executors while it is small, so that small runs would say nothing about large ones.
+    """
+    return df.hint("merge")
+
+
 def by_document(spans: DataFrame) -> DataFrame:
     """All runs of a document in a list; never more than the text has windows."""
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

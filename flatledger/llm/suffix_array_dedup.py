@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.llm.common import frugal, give_back, stored
-from flatledger.llm.passages import Windows, by_document, byte_units, covered, repeated_windows, runs_of
+from flatledger.llm.passages import Windows, by_document, byte_units, covered, dealt, repeated_windows, runs_of
 from flatledger.shipping import ship_package
 
 
@@ -119,7 +119,7 @@ def remove_repeats(
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "kept", "n_bytes", "n_removed", "spans"])
 
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>"
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(run, schema)
+    return texts.join(dealt(spans), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(run, schema)
 
 
 def trim_repeats(
@@ -151,7 +151,7 @@ def trim_repeats(
         return pd.Series(out, dtype=object)
 
     cut = F.pandas_udf(trim, "string")
-    joined = rows.join(spans, "id", "left")
+    joined = rows.join(dealt(spans), "id", "left")
     joined = joined.select("row", "spans", cut("text", "spans.first", "spans.last").alias("text"))
     joined = joined.where("spans is null or text <> ''")
     return joined.select(*(F.col("text") if c == text else F.col("row")[c].alias(c) for c in docs.columns))
