@@ -15,6 +15,10 @@ AREA_NAME_MARKER = "PLN_AREA_N</th> <td>"
 AREA_NAME_PATTERN = r"PLN_AREA_N</th> <td>([^\n]*?)</td>"
 
 
+# All Unicode white space, which Java's \s and DuckDB's don't cover.
+WHITE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
 def build_address(block: Column, street: Column) -> Column:
     """Block, one space, street; null when either part is null.
 
@@ -31,8 +35,8 @@ def split_address(address: Column) -> tuple[Column, Column]:
     null when nothing follows the block.  A block containing a space is cut at
     that space, the same as splitting the joined address text.
     """
-    stripped = F.regexp_replace(address, r"^\s+", "")
-    parts = F.split(stripped, r"\s+", 2)
+    stripped = F.regexp_replace(address, f"^{WHITE_SPACE}+", "")
+    parts = F.split(stripped, f"{WHITE_SPACE}+", 2)
     block = F.nullif(F.get(parts, 0), F.lit(""))
     street = F.nullif(F.get(parts, 1), F.lit(""))
     return block, street

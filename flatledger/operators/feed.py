@@ -65,7 +65,7 @@ def unpack_feed_pages(pages: DataFrame) -> DataFrame:
     each task first) while the large bodies are moved but never hashed or
     compared.
     """
-    return unpack_records(parsed_fetches(pages.dropDuplicates(FETCH_ID)).where("good"))
+    return unpack_records(parsed_fetches(pages.where("http_status = 200").dropDuplicates(FETCH_ID)).where("good"))
 
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import addresses, changes, feed, history, located, market, prices, regions, selection
 from ..operators import facts as fact_views
@@ -498,11 +499,8 @@ def refresh_and_report(spark: SparkSession, tables_dir: str, sel: Selection = LA
 
 
 def keyed_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the fact table, then the typed feed, to a file-backed keyed store.
-
-    Feed records whose key is already stored overwrite the stored row.
-    """
-    kv = store.KeyedStore(spark, scratch_path(spark, "keyed_store"))
-    kv.append(facts(spark, tables_dir))
-    kv.append(feed.normalize_feed_records(pages(spark, tables_dir)))
-    return kv.read()
+    """Append the typed feed to the stored fact table, where a record replaces the row with its key."""
+    path = _stored_facts(spark, tables_dir)
+    records = feed.normalize_feed_records(pages(spark, tables_dir))
+    jobs.update_months(spark, path, records.withColumn("action", F.lit("upsert")))
+    return month_updates.read(spark, path)

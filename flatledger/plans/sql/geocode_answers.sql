@@ -17,8 +17,8 @@ addresses AS (
 ),
 split AS (
   SELECT address,
-         nullif(regexp_extract(address, '^\s*(\S+)', 1), '') AS block,
-         nullif(regexp_extract(address, '(?s)^\s*\S+\s+(.*)$', 1), '') AS street_name,
+         nullif(regexp_extract(address, '^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+)', 1), '') AS block,
+         nullif(regexp_extract(address, '(?s)^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+(.*)$', 1), '') AS street_name,
          address || ', SINGAPORE' AS query
   FROM addresses
 )

@@ -4,23 +4,16 @@ The fact table is stored as Parquet partitioned by month, so period filters
 prune whole directories.  Within each month, rows are ordered by town, flat
 type, storey range and newest id first, the order of the sale key.
 
-A keyed store keeps one row per sale key where a later write with an
-existing key overwrites the earlier one.  With a wide-column database
-connector the database enforces this; on plain files the store keeps an
-append-only list of write batches and resolves the latest row per key when
-read, so an append never rewrites earlier data.
+In a wide-column database a write with an existing key replaces the row; on files,
+`plans.jobs.update_months` does the same.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ..schema import FACT_COLUMNS, KEY
-from ..operators.latest import latest_by
+from ..schema import FACT_COLUMNS
 from .tables import read_fact_table
 
 CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
@@ -53,43 +46,9 @@ def write_and_read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFr
     return read_fact_table(spark, path)
 
 
-class KeyedStore:
-    """A table keyed on the sale key where later writes overwrite earlier ones.
+def append_to_database(rows: DataFrame, **options: str) -> None:
+    """Append rows to the wide-column database, where a row with a stored key replaces it.
 
-    `format_name` selects the backend.  For the wide-column database
-    connector, rows are appended through the connector and the database
-    applies the key.  For a file format, each append lands as a new batch
-    folder and reads keep, per key, the row of the latest batch.
+    Needs the database's Spark connector; `options` name the keyspace and table.
     """
-
-    def __init__(self, spark: SparkSession, path: str | None = None, format_name: str = "parquet", **options: str):
-        self.spark = spark
-        self.path = path
-        self.format_name = format_name
-        self.options = options
-
-    def _batches(self) -> str:
-        return os.path.join(self.path, "batches")
-
-    def _next_batch(self) -> int:
-        try:
-            seen = self.spark.read.parquet(self._batches()).select(F.max("batch")).first()[0]
-        except AnalysisException:
-            return 0
-        return 0 if seen is None else seen + 1
-
-    def append(self, df: DataFrame) -> None:
-        rows = df.select(*FACT_COLUMNS)
-        if self.format_name == CASSANDRA_FORMAT:
-            rows.write.format(CASSANDRA_FORMAT).options(**self.options).mode("append").save()
-            return
-        batch = self._next_batch()
-        rows.write.mode("errorifexists").format(self.format_name).options(**self.options).save(
-            os.path.join(self._batches(), f"batch={batch}")
-        )
-
-    def read(self) -> DataFrame:
-        if self.format_name == CASSANDRA_FORMAT:
-            return self.spark.read.format(CASSANDRA_FORMAT).options(**self.options).load().select(*FACT_COLUMNS)
-        batches = self.spark.read.format(self.format_name).options(**self.options).load(self._batches())
-        return latest_by(batches, KEY, [F.desc("batch")]).select(*FACT_COLUMNS)
+    rows.select(*FACT_COLUMNS).write.format(CASSANDRA_FORMAT).options(**options).mode("append").save()

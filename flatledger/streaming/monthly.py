@@ -1,21 +1,13 @@
 """Running per-month, per-town unit counts over the API feed, as a stream.
 
-Each sale counts once however often its page is fetched, and a later fetch's
-values replace an earlier one's: if a refetch moves a sale to another month
-or town, the sale counts only under the new pair.
-
-The stream keeps, in Spark's state store, the latest good fetch of every
-page: a streaming aggregation on the page offset with `max_by` over the fetch
-time, updated JVM-side with no per-key Python.  In update mode each
-micro-batch emits the pages whose latest fetch changed; the batch lands them
-once in a folder named by its batch id, so a replayed batch never doubles its
-output, and the checkpoint makes a restart resume after the last committed
-batch.  Counts are read from the landed pages exactly as the typed feed is
-built: each page's latest good fetch, each record's latest fetch across
-pages, typed, then counted per (month, town).
-
-For large feeds, point `spark.sql.streaming.stateStore.providerClass` at the
-RocksDB provider so per-page state lives off the JVM heap.
+Each page's latest good fetch stands for the whole page: a record that it changes
+counts with its new values, and one that it no longer holds stops counting.  A record
+counts once however often its page is fetched.
+
+Each micro-batch lands the raw records of its good fetches, and a row for every fetch,
+in a folder named by the batch, so a replayed batch adds nothing.  The stream itself
+keeps no state.  Counting picks the fetches that stand and types their records; a
+record that can't be typed fails it, unless a later fetch of its page has replaced it.
 """
 
 from __future__ import annotations
@@ -24,37 +16,41 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import feed
-from ..operators.latest import latest_by
+from ..sources.tables import written_once
 from .batch_log import land_once, read_log
-from .ingest import FEED_PAGES_SCHEMA
 
+FEED_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
 
-def pages_path(state_dir: str) -> str:
-    return os.path.join(state_dir, "pages")
+
+def records_path(state_dir: str) -> str:
+    return os.path.join(state_dir, "records")
 
 
 def start_monthly_units_stream(
     spark: SparkSession, landing_path: str, state_dir: str, max_files_per_trigger: int | None = None
 ):
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        good = feed.parsed_fetches(batch).where("good")
+        fetches = good.select("page_offset", "fetched_at", F.lit(True).alias("is_fetch"))
+        records = feed.unpack_records(good).withColumn("is_fetch", F.lit(False))
+        land_once(records.unionByName(fetches, allowMissingColumns=True), records_path(state_dir), batch_id)
+
     reader = spark.readStream.schema(FEED_PAGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    good = feed.parsed_fetches(reader.parquet(landing_path)).where("good")
-    latest_pages = (
-        good.groupBy("page_offset")
-        .agg(F.max_by(F.struct("fetched_at", "records"), "fetched_at").alias("w"))
-        .select("page_offset", "w.fetched_at", "w.records")
-    )
-    log = pages_path(state_dir)
-
-    def land_batch(batch: DataFrame, batch_id: int) -> None:
-        land_once(batch, log, batch_id)
-
     return (
-        latest_pages.writeStream.foreachBatch(land_batch)
-        .outputMode("update")
+        reader.parquet(landing_path)
+        .writeStream.foreachBatch(land_batch)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -62,12 +58,14 @@ def start_monthly_units_stream(
 
 
 def monthly_units(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current units sold per (month, town) from the landed pages."""
-    landed = read_log(spark, pages_path(state_dir))
+    """Current units sold per (month, town) from the landed records."""
+    landed = read_log(spark, records_path(state_dir))
     if landed is None:
         return spark.createDataFrame([], "month date, town string, units_sold bigint")
-    pages = latest_by(landed, ["page_offset"], [F.desc("fetched_at"), F.desc("batch_id")])
-    typed = feed.type_records(feed.latest_per_record(feed.unpack_records(pages)))
+    standing = landed.where("is_fetch").groupBy("page_offset").agg(F.max("fetched_at").alias("fetched_at"))
+    records = landed.where("not is_fetch").join(standing, feed.FETCH_ID)
+    # Every column is written, so that each is typed.
+    typed = written_once(spark, feed.type_records(feed.latest_per_record(records)), "typed_feed")
     return typed.groupBy("month", "town").agg(F.count_distinct("transaction_id").alias("units_sold"))
 
 

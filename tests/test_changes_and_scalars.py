@@ -128,6 +128,7 @@ def test_scalars(spark):
         ("8C TANNERY WALK", "8C", "TANNERY WALK"),
         ("BLK 5 MAIN RD", "BLK", "5 MAIN RD"),
         ("8C ", "8C", None),
+        ("\u20038C\u00a0\u3000ELM RD", "8C", "ELM RD"),  # white space beyond ASCII
         ("  12   ELM  RD ", "12", "ELM  RD "),
     ],
 )

@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from flatledger.operators import feed
 from flatledger.plans import jobs
 from flatledger.sources import month_updates
-from flatledger.sources.store import write_fact_table
-from flatledger.sources.tables import read_fact_table
-from flatledger.streaming import ingest, monthly
+from flatledger.streaming import monthly
+from flatledger.streaming.live import LiveTable
 
 from .builders import PAGES_SCHEMA, fact_row, facts_df, page_body, record
 
@@ -43,28 +43,27 @@ def land(spark, rows, folder):
 
 
 def test_stream_restart_equals_batch(spark, tmp_dir):
-    base_path = os.path.join(tmp_dir, "base")
-    write_fact_table(facts_df(spark, [fact_row(transaction_id=i) for i in range(1, 121)]), base_path)
+    base = facts_df(spark, [fact_row(transaction_id=i) for i in range(1, 121)])
     fetches = made_up_fetches()
-    landing, state = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "state")
+    landing, batched = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "batch")
+    table = LiveTable(spark, os.path.join(tmp_dir, "live"))
+    table.create(base)
+    arrivals = lambda files: spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", files).parquet(landing)
 
     land(spark, fetches[:2], landing)
-    ingest.start_ingest_stream(spark, base_path, landing, state).awaitTermination()
-    first = ingest.current_fact_table(spark, base_path, state)
-    assert first.count() == 150
-
+    table.take("pages", arrivals(1))
+    assert table.read().count() == 150
+    table.fold()
     for row in fetches[2:]:
         land(spark, [row], landing)
-    ingest.start_ingest_stream(spark, base_path, landing, state, max_files_per_trigger=1).awaitTermination()
-    ingest.start_ingest_stream(spark, base_path, landing, state).awaitTermination()
-    streamed = ingest.current_fact_table(spark, base_path, state)
-
-    batch_out = os.path.join(tmp_dir, "batch")
-    month_updates.create(spark, read_fact_table(spark, base_path), batch_out)
-    jobs.incremental_ingest(spark, batch_out, spark.read.parquet(landing))
-    batched = month_updates.read(spark, batch_out)
-    assert sorted(streamed.collect()) == sorted(batched.collect())
-    by_id = {r.transaction_id: r for r in streamed.where(F.col("transaction_id") > 120).collect()}
+    table.take("pages", arrivals(1))
+    table.take("pages", arrivals(5))
+    streamed = table.read().collect()
+
+    month_updates.create(spark, base, batched)
+    jobs.incremental_ingest(spark, batched, spark.read.parquet(landing))
+    assert sorted(streamed) == sorted(month_updates.read(spark, batched).collect())
+    by_id = {r.transaction_id: r for r in streamed if r.transaction_id > 120}
     assert by_id[121].resale_price == 655000.0
     assert len(by_id) == 30
 
@@ -99,3 +98,16 @@ def test_monthly_counts_follow_refetches(spark, tmp_dir):
     )
     assert after == {(r.month, r.town): r.n for r in expected}
     assert after[(dt.date(2021, 9, 1), "BEDOK")] == 1
+
+
+def test_monthly_counts_type_what_stands_and_follow_dropped_records(spark, tmp_dir):
+    landing, state = os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "state")
+    at = lambda hour, records: (0, dt.datetime(2024, 1, 1, hour), 200, page_body(0, records))
+    counts = lambda: {r.town: r.units_sold for r in monthly.run_monthly_units(spark, landing, state).collect()}
+    land(spark, [at(1, [record(1), record(2, price="oops")])], landing)
+    with pytest.raises(Exception, match="cannot type resale_price"):
+        counts()
+    land(spark, [at(2, [record(1, town="OAK")])], landing)
+    assert counts() == {"OAK": 1}
+    land(spark, [at(3, [])], landing)
+    assert counts() == {}
