@@ -72,6 +72,16 @@ def planes(fps: np.ndarray) -> np.ndarray:
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 
 
+def moved(stored: np.ndarray, step: int) -> np.ndarray:
+    """The stored planes with every fingerprint `step` places further to the front."""
+    words, bits = divmod(step, 64)
+    after = np.zeros_like(stored)
+    after[:, : stored.shape[1] - words] = stored[:, words:] >> np.uint64(bits)
+    if bits:
+        after[:, : stored.shape[1] - words - 1] |= stored[:, words + 1 :] << np.uint64(64 - bits)
+    return after
+
+
 def close_lanes(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
     """Which pairs, given as two sets of bit planes, differ in at most `radius` bits.
 
@@ -110,17 +120,20 @@ def _more_than(counter: list[np.ndarray], radius: int) -> np.ndarray:
 def spanning_links(fps: np.ndarray, group: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between near fingerprints of the same group, as many as keep them connected.
 
-    `group` is sorted with larger groups first.  All groups are compared at once:
-    each fingerprint with the one `step` places on, as long as any group is so long.
+    `group` is sorted with larger groups first.  The bit planes are stored once.  All
+    groups are compared at once: each fingerprint with the one `step` places on, as long
+    as any group is so long.
     """
     n = len(fps)
     root = np.arange(n)
     sizes = np.bincount(group, minlength=0)[group] if n else group
+    stored = planes(fps)
     found: list[tuple[int, int]] = []
     for step in range(1, int(sizes.max(initial=0))):
         m = int(np.count_nonzero(sizes > step))  # the groups that are long enough come first
         same = group[: m - step] == group[step:m]
-        near = close_lanes(planes(fps[: m - step]), planes(fps[step:m]), radius)[: m - step] & same
+        lanes = stored[:, : -(-m // 64)]
+        near = close_lanes(lanes, moved(lanes, step), radius)[: m - step] & same
         at = np.flatnonzero(near)
         for i in at[root[at] != root[at + step]].tolist():
             a, b = i, i + step
