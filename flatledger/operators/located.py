@@ -7,17 +7,21 @@ it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text
 from ..schema import KEY
+from ..sources.tables import written_once
 from .addresses import geocode_addresses, transaction_addresses
 
 #: The map is cut into so many columns and rows of cells.
 GRID = 64
 #: Calendar months before a sale that count as the market just before it.
 PRIOR_MONTHS = 12
+EARTH_RADIUS_M = 6_371_000.0
 
 
 def positions(facts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -136,3 +140,75 @@ def sale_features(facts: DataFrame, responses: DataFrame) -> DataFrame:
         F.coalesce("prior_sales", F.lit(0)).cast("bigint").alias("prior_sales"),
         "prior_price_sqm",
     )
+
+
+def _distance_m(a: str, b: str) -> Column:
+    """Great-circle distance between the positions in structs `a` and `b`."""
+    lat1, lat2 = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
+    across = F.radians(F.col(f"{b}.lon") - F.col(f"{a}.lon"))
+    half = F.sin((lat2 - lat1) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin(across / 2) ** 2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def nearby(places: DataFrame, reach_m: float) -> DataFrame:
+    """Pairs `at`, `there` of distinct positions at most `reach_m` apart, each with itself too.
+
+    Positions are points on a ball cut into cubes as wide as the reach, so a near one
+    lies in the same or a neighbouring cube, anywhere on earth.
+    """
+    lat, lon = F.radians("place.lat"), F.radians("place.lon")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    cubes = places.select("place", *[F.floor(v * (EARTH_RADIUS_M / reach_m)).alias(c) for c, v in axes.items()])
+    around = cubes.withColumnRenamed("place", "at")
+    for c in axes:
+        around = around.withColumn(c, F.explode(F.array(F.col(c) - 1, F.col(c), F.col(c) + 1)))
+    pairs = around.join(cubes.withColumnRenamed("place", "there"), list(axes))
+    return pairs.select("at", "there", _distance_m("at", "there").alias("distance_m")).where(F.col("distance_m") <= reach_m)
+
+
+def comparable_sales(
+    spark: SparkSession, facts: DataFrame, responses: DataFrame, cutoff: _dt.date, k: int = 5, reach_m: float = 1000.0
+) -> DataFrame:
+    """For every sale from `cutoff` on, the `k` nearest earlier ones of its flat type.
+
+    Comparables are at most `reach_m` away and 1 to 12 calendar months older.  Equal
+    distances go by later month, greater id, then town and storeys.  Sales without a
+    price, an area or a position take no part.
+
+    Sales of one type, place and month have the same comparables, and of those at one
+    place and month only the first `k` can be among them.  So distances are measured
+    between places, and neither a busy block nor a busy month multiplies pairs of sales.
+    """
+    address = text.build_address(F.col("block"), F.col("street_name"))
+    usable = facts.where("resale_price > 0 and floor_area_sqm > 0").withColumn("address", address)
+    located = usable.join(positions(facts, responses), "address").select(
+        *KEY,
+        F.struct("lat", "lon").alias("place"),
+        (F.col("resale_price") / F.col("floor_area_sqm").cast("double")).alias("price_sqm"),
+    )
+    located = written_once(spark, located, "located_sales")
+    pairs = written_once(spark, nearby(located.select("place").distinct(), reach_m), "near_places")
+    order = [F.desc("transaction_id"), F.asc("town"), F.asc("storey_range")]
+    first = Window.partitionBy("flat_type", "place", "month").orderBy(*order)
+    others = located.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k).select(
+        F.col("place").alias("there"),
+        "flat_type",
+        F.col("month").alias("comparable_month"),
+        F.col("town").alias("comparable_town"),
+        F.col("storey_range").alias("comparable_storey_range"),
+        F.col("transaction_id").alias("comparable_id"),
+        "price_sqm",
+    )
+    subjects = located.where(F.col("month") >= F.lit(cutoff)).drop("price_sqm")
+    asked = subjects.select("flat_type", F.col("place").alias("at"), "month").distinct()
+    candidates = asked.join(pairs, "at").join(others, ["there", "flat_type"]).where(
+        (F.col("comparable_month") < F.col("month"))
+        & (F.col("comparable_month") >= F.add_months("month", -PRIOR_MONTHS))
+    )
+    nearest = Window.partitionBy("flat_type", "at", "month").orderBy(
+        "distance_m", F.desc("comparable_month"), F.desc("comparable_id"), "comparable_town", "comparable_storey_range"
+    )
+    taken = candidates.withColumn("rank", F.row_number().over(nearest).cast("long")).where(F.col("rank") <= k)
+    return subjects.join(taken.withColumnRenamed("at", "place"), ["flat_type", "place", "month"]).select(
+        *KEY, "rank", "comparable_month", "comparable_town", "comparable_storey_range", "comparable_id", "distance_m", "price_sqm"
+    )

@@ -288,6 +288,12 @@ def sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.written_once(spark, located.sale_features(sales, responses(spark, tables_dir)), "sale_features")
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest earlier sales of the same type for every recent sale."""
+    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    return located.comparable_sales(spark, sales, responses(spark, tables_dir), PRICE_CUTOFF)
+
+
 def units_by_located_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per planning area, by where the sales' addresses lie on the map."""
     sales = t.written_once(spark, facts(spark, tables_dir).select(*KEY, "block", "street_name"), "sales")
