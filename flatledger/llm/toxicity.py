@@ -31,7 +31,7 @@ HOMOGLYPHS = {
     "υ": "u", "χ": "x", "ɑ": "a", "ɡ": "g", "ı": "i", "ø": "o", "đ": "d", "ł": "l", "ħ": "h",
 }
 #: Digits and signs put for letters.  1 stands for i and l, so l is folded to i too.
-DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "l": "i"}
+DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "l": "i"}
 WORD = re.compile(r"[^\W\d_]+")
 #: An entry of the lexicon is a word, or the first letters of words with this sign.
 STEM = "*"
@@ -41,14 +41,18 @@ SURE = 5.0
 
 
 def fold_table() -> dict[int, str]:
-    """What each character below U+2000, and each full-width one, becomes."""
+    """What each character that looks like a Latin letter or digit becomes.
+
+    That includes full-width, circled and mathematical ones.  Accents and invisible
+    characters go, so they can't split a word.
+    """
     table = {}
-    for code in (*range(0x80, 0x2000), *range(0xFF01, 0xFF5F)):
-        if unicodedata.combining(chr(code)):
+    for code in (*range(0x80, 0x3000), *range(0xFE00, 0xFFF0), *range(0x1D400, 0x1D800), *range(0x1F100, 0x1F200)):
+        if unicodedata.combining(chr(code)) or unicodedata.category(chr(code)) == "Cf" or 0xFE00 <= code <= 0xFE0F:
             table[code] = ""
             continue
-        small = chr(code).lower()
-        plain = "".join(c for c in unicodedata.normalize("NFKD", small) if not unicodedata.combining(c))
+        whole = unicodedata.normalize("NFKD", chr(code).lower()).lower()
+        plain = "".join(c for c in whole if not unicodedata.combining(c))
         plain = "".join(HOMOGLYPHS.get(c, c) for c in plain)
         if plain.isascii() and plain.isalnum():
             table[code] = "".join(DIGITS.get(c, c) for c in plain)

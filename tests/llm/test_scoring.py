@@ -41,6 +41,12 @@ def test_signs_are_no_letters():
     assert [language_id.has_letter(t) for t in ("½ ² ٣ _ 12", "½ é", "中", "")] == [False, True, True, False]
 
 
+def test_folding_sees_through_disguises():
+    disguised = ["GRONK", "ｇｒｏｎｋ", "ⓖⓡⓞⓝⓚ", "𝔤𝐫𝕠𝒏𝚔", "gr\u200bo\u00adn\ufeffk", "gro\u0301nk", "9r0nk", "🄶ronk"]
+    assert {toxicity.fold(t) for t in disguised} == {toxicity.fold("gronk")}
+    assert toxicity.fold("a\u2003b 中") == "a\u2003b 中"
+
+
 def test_toxic_words_are_learned_folded_and_excused(spark):
     rng = random.Random(4)
     rows, labels = [], []
