@@ -55,6 +55,11 @@ def facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.bulk_load_history(history_table(spark, tables_dir))
 
 
+def facts_at_hand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table, merged and written once, for queries that read it several times."""
+    return t.written_once(spark, facts(spark, tables_dir), "sales")
+
+
 def sale_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keys of F, for questions that need no other column."""
     return history.sale_keys(history_table(spark, tables_dir))
@@ -169,7 +174,7 @@ def filter_previous_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_previous_period_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection.filter_previous_period_compat(facts(spark, tables_dir), REPORT_SELECTION)
+    return selection.filter_previous_period_compat(facts_at_hand(spark, tables_dir), REPORT_SELECTION)
 
 
 def earliest_selected_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +208,7 @@ def town_delta_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def town_delta_ranking_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.town_delta_ranking_compat(facts(spark, tables_dir), REPORT_SELECTION)
+    return market.town_delta_ranking_compat(facts_at_hand(spark, tables_dir), REPORT_SELECTION)
 
 
 def biggest_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,11 +220,11 @@ def biggest_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def biggest_gain_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.biggest_gain_compat(facts(spark, tables_dir), REPORT_SELECTION)
+    return market.biggest_gain_compat(facts_at_hand(spark, tables_dir), REPORT_SELECTION)
 
 
 def biggest_loss_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.biggest_loss_compat(facts(spark, tables_dir), REPORT_SELECTION)
+    return market.biggest_loss_compat(facts_at_hand(spark, tables_dir), REPORT_SELECTION)
 
 
 def recent_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +239,7 @@ def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all dashboard datasets for the report selection; read back the figures."""
     out = scratch_path(spark, "market_report")
     jobs.market_report(
-        facts(spark, tables_dir),
+        t.written_once(spark, market.rows_compared(facts(spark, tables_dir), REPORT_SELECTION), "report_rows"),
         REPORT_SELECTION,
         towns(spark, tables_dir),
         planning_areas(spark, tables_dir),
@@ -278,19 +283,19 @@ def resale_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price estimates for later sales; the model reads the sales several times."""
-    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    sales = facts_at_hand(spark, tables_dir)
     return prices.estimate_prices(sales, PRICE_CUTOFF)
 
 
 def sale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table of all sales and read it back."""
-    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    sales = facts_at_hand(spark, tables_dir)
     return t.written_once(spark, located.sale_features(sales, responses(spark, tables_dir)), "sale_features")
 
 
 def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest earlier sales of the same type for every recent sale."""
-    sales = t.written_once(spark, facts(spark, tables_dir), "sales")
+    sales = facts_at_hand(spark, tables_dir)
     return located.comparable_sales(spark, sales, responses(spark, tables_dir), PRICE_CUTOFF)
 
 

@@ -125,9 +125,9 @@ def _write_csv(df: DataFrame, path: str) -> None:
 def export_addresses(facts: DataFrame, path: str) -> DataFrame:
     """Write the distinct addresses as CSV with header block,street_name.
 
-    Returns the exported rows (with the address) as a lazy DataFrame.
+    Returns the exported rows with the address.
     """
-    export = addresses.address_export(facts)
+    export = written_once(facts.sparkSession, addresses.address_export(facts), "addresses")
     _write_csv(export.select("block", "street_name"), path)
     return export
 
@@ -135,10 +135,9 @@ def export_addresses(facts: DataFrame, path: str) -> DataFrame:
 def export_geocoded_addresses(facts: DataFrame, responses: DataFrame, path: str) -> DataFrame:
     """Write distinct addresses with stored positions as CSV block,street_name,lat,lon.
 
-    Each distinct address is looked up once.  Returns the exported rows (with
-    the address) as a lazy DataFrame.
+    Each distinct address is looked up once.  Returns the exported rows with the address.
     """
-    located = addresses.geocode_addresses(facts, responses)
+    located = written_once(facts.sparkSession, addresses.geocode_addresses(facts, responses), "located_addresses")
     _write_csv(located.select("block", "street_name", "lat", "lon"), path)
     return located
 
