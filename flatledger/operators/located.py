@@ -22,6 +22,8 @@ GRID = 64
 #: Calendar months before a sale that count as the market just before it.
 PRIOR_MONTHS = 12
 EARTH_RADIUS_M = 6_371_000.0
+#: How often the cubes that sales are searched in are halved: from 1 km to about 16 m.
+LEVELS = 6
 
 
 def positions(facts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -150,20 +152,81 @@ def _distance_m(a: str, b: str) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
-def nearby(places: DataFrame, reach_m: float) -> DataFrame:
-    """Pairs `at`, `there` of distinct positions at most `reach_m` apart, each with itself too.
+def _on_ball(place: str, unit_m: float) -> dict[str, Column]:
+    """A position as a point x, y, z on the surface of the earth, measured in `unit_m`."""
+    lat, lon, radius = F.radians(f"{place}.lat"), F.radians(f"{place}.lon"), F.lit(EARTH_RADIUS_M / unit_m)
+    return {"x": F.cos(lat) * F.cos(lon) * radius, "y": F.cos(lat) * F.sin(lon) * radius, "z": F.sin(lat) * radius}
 
-    Positions are points on a ball cut into cubes as wide as the reach, so a near one
-    lies in the same or a neighbouring cube, anywhere on earth.
+
+def _cube(value: Column, level: Column) -> Column:
+    """Which cube of a level a coordinate lies in; each level's cubes are half as wide as the last one's."""
+    return F.floor(value * F.pow(F.lit(2.0), level))
+
+
+def _enough_at(sales: DataFrame, k: int, reach_m: float) -> DataFrame:
+    """Adds `level`, the narrowest cube around each sale with `k` comparables in it, or 0."""
+    tile = [_cube(v, F.lit(0)).alias(f"{c}0") for c, v in _on_ball("place", reach_m).items()]
+    points = [v.alias(c) for c, v in _on_ball("place", reach_m).items()]
+    number = (F.year("month") * 12 + F.month("month")).alias("number")
+    # All cubes of a tile stay together, so one exchange serves every level.
+    found = sales.select("*", *tile, *points, number).repartition("flat_type", "x0", "y0", "z0")
+    found = found.withColumn("level", F.lit(0))
+    for level in range(1, LEVELS + 1):
+        cube = Window.partitionBy("flat_type", "x0", "y0", "z0", *(_cube(F.col(c), F.lit(level)) for c in "xyz")).orderBy("number")
+        until = lambda months: F.count(F.lit(1)).over(cube.rangeBetween(Window.unboundedPreceding, -months))
+        enough = until(1) - until(PRIOR_MONTHS + 1) >= k
+        found = found.withColumn("level", F.when(enough, level).otherwise(F.col("level")))
+    return found.select(*sales.columns, "level")
+
+
+def _nearest(spark: SparkSession, sales: DataFrame, cutoff: _dt.date, k: int, reach_m: float) -> DataFrame:
+    """The `k` nearest comparables for each flat type, place (`at`) and month from `cutoff` on.
+
+    `sales` has at most `k` sales of a type, place and month, numbered by `n`.
+
+    The map is cut into cubes of several widths.  The narrowest cube around a place
+    that holds `k` comparables says how far away the nearest `k` can be at most, and only
+    sales within that distance are ranked.  So the work for a place doesn't grow with
+    the number of sales around it.
     """
-    lat, lon = F.radians("place.lat"), F.radians("place.lon")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cubes = places.select("place", *[F.floor(v * (EARTH_RADIUS_M / reach_m)).alias(c) for c, v in axes.items()])
-    around = cubes.withColumnRenamed("place", "at")
-    for c in axes:
-        around = around.withColumn(c, F.explode(F.array(F.col(c) - 1, F.col(c), F.col(c) + 1)))
-    pairs = around.join(cubes.withColumnRenamed("place", "there"), list(axes))
-    return pairs.select("at", "there", _distance_m("at", "there").alias("distance_m")).where(F.col("distance_m") <= reach_m)
+    asked = _enough_at(sales.select("flat_type", "place", "month", "n"), k, reach_m)
+    asked = asked.where((F.col("n") == 1) & (F.col("month") >= F.lit(cutoff))).withColumnRenamed("place", "at").drop("n")
+    asked = written_once(spark, asked, "sales_to_compare")
+    others = sales.select(
+        "flat_type",
+        F.col("place").alias("there"),
+        F.col("month").alias("comparable_month"),
+        F.col("town").alias("comparable_town"),
+        F.col("storey_range").alias("comparable_storey_range"),
+        F.col("transaction_id").alias("comparable_id"),
+        "price_sqm",
+        F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"),
+    )
+    others = others.select("*", *(_cube(v, F.col("level")).alias(c) for c, v in _on_ball("there", reach_m).items()))
+    cube = ["flat_type", "level", "x", "y", "z"]
+    earlier = (F.col("comparable_month") < F.col("month")) & (F.col("comparable_month") >= F.add_months("month", -PRIOR_MONTHS))
+    distance = _distance_m("at", "there")
+
+    own = asked.where("level > 0").select("*", *(_cube(v, F.col("level")).alias(c) for c, v in _on_ball("at", reach_m).items()))
+    own = own.join(others, cube).where(earlier).groupBy(*cube, "at", "month")
+    farthest = F.get(F.array_sort(F.collect_list(distance)), F.lit(k - 1))
+    # A little more, as distances are rounded.
+    bounded = own.agg((farthest * (1 + 1e-9) + 1e-6 * reach_m).alias("within_m")).select("flat_type", "at", "month", "within_m")
+    rest = asked.where("level = 0").select("flat_type", "at", "month", F.lit(float(reach_m)).alias("within_m"))
+    within = F.col("within_m") / reach_m
+    level = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.floor(-F.log2(2 * within)))).cast("int").alias("level")
+    around = bounded.unionByName(rest).select("*", level)
+    for c, v in _on_ball("at", reach_m).items():
+        ends = [_cube(v + sign * (within + 1e-6), F.col("level")) for sign in (-1, 1)]
+        around = around.withColumn(c, F.explode(F.sequence(*ends)))
+    # Degrees of latitude alone rule out most sales that are too far away.
+    band = F.abs(F.radians("at.lat") - F.radians("there.lat")) * EARTH_RADIUS_M <= F.col("within_m") + 1e-6 * reach_m
+    near = around.join(others, cube).where(earlier & band & (distance <= F.least("within_m", F.lit(float(reach_m)))))
+    order = Window.partitionBy("flat_type", "at", "month").orderBy(
+        "distance_m", F.desc("comparable_month"), F.desc("comparable_id"), "comparable_town", "comparable_storey_range"
+    )
+    near = near.withColumn("distance_m", distance).drop("within_m", "there", *cube[1:])
+    return near.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
 
 
 def comparable_sales(
@@ -176,39 +239,22 @@ def comparable_sales(
     price, an area or a position take no part.
 
     Sales of one type, place and month have the same comparables, and of those at one
-    place and month only the first `k` can be among them.  So distances are measured
-    between places, and neither a busy block nor a busy month multiplies pairs of sales.
+    place and month only the first `k` can be among them.  So neither a busy block nor
+    a busy month multiplies pairs of sales.
     """
     address = text.build_address(F.col("block"), F.col("street_name"))
-    usable = facts.where("resale_price > 0 and floor_area_sqm > 0").withColumn("address", address)
-    located = usable.join(positions(facts, responses), "address").select(
+    recent = F.col("month") >= F.add_months(F.lit(cutoff), -PRIOR_MONTHS)
+    usable = facts.where("resale_price > 0 and floor_area_sqm > 0").where(recent).withColumn("address", address)
+    located = usable.join(positions(usable, responses), "address").select(
         *KEY,
         F.struct("lat", "lon").alias("place"),
         (F.col("resale_price") / F.col("floor_area_sqm").cast("double")).alias("price_sqm"),
     )
     located = written_once(spark, located, "located_sales")
-    pairs = written_once(spark, nearby(located.select("place").distinct(), reach_m), "near_places")
-    order = [F.desc("transaction_id"), F.asc("town"), F.asc("storey_range")]
-    first = Window.partitionBy("flat_type", "place", "month").orderBy(*order)
-    others = located.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k).select(
-        F.col("place").alias("there"),
-        "flat_type",
-        F.col("month").alias("comparable_month"),
-        F.col("town").alias("comparable_town"),
-        F.col("storey_range").alias("comparable_storey_range"),
-        F.col("transaction_id").alias("comparable_id"),
-        "price_sqm",
-    )
+    first = Window.partitionBy("flat_type", "place", "month").orderBy(F.desc("transaction_id"), "town", "storey_range")
+    listed = located.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k)
+    taken = _nearest(spark, written_once(spark, listed, "sales_by_place"), cutoff, k, reach_m)
     subjects = located.where(F.col("month") >= F.lit(cutoff)).drop("price_sqm")
-    asked = subjects.select("flat_type", F.col("place").alias("at"), "month").distinct()
-    candidates = asked.join(pairs, "at").join(others, ["there", "flat_type"]).where(
-        (F.col("comparable_month") < F.col("month"))
-        & (F.col("comparable_month") >= F.add_months("month", -PRIOR_MONTHS))
-    )
-    nearest = Window.partitionBy("flat_type", "at", "month").orderBy(
-        "distance_m", F.desc("comparable_month"), F.desc("comparable_id"), "comparable_town", "comparable_storey_range"
-    )
-    taken = candidates.withColumn("rank", F.row_number().over(nearest).cast("long")).where(F.col("rank") <= k)
     return subjects.join(taken.withColumnRenamed("at", "place"), ["flat_type", "place", "month"]).select(
         *KEY, "rank", "comparable_month", "comparable_town", "comparable_storey_range", "comparable_id", "distance_m", "price_sqm"
     )

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import math
+import os
 import random
 import statistics
 from decimal import Decimal
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from flatledger.functions import text
 from flatledger.operators import located, prices, regions
 from flatledger.plans import catalog
+from flatledger.session import checkpoint_root
 
 from .builders import fact_row, facts_df
 
@@ -119,3 +123,41 @@ def test_area_names_have_no_line_feed(spark):
     cases = {f"{cell}A\nB</td> {cell}C</td>": "C", f"{cell}A\rB</td>": "A\rB", f"{cell}A\nB</td>": f"{cell}A\nB</td>", f"{cell}</td>": ""}
     rows = spark.createDataFrame([(k,) for k in cases], "d string").select("d", text.extract_area_name(F.col("d"))).collect()
     assert {r[0]: r[1] for r in rows} == cases
+
+
+def test_comparables_among_many_close_places(spark):
+    """As by comparing every pair of sales, though no table of pairs of places is built."""
+    rng = random.Random(11)
+    spread = [0.003] * 250 + [0.00003] * 60 + [0.03] * 40
+    places = {str(i): (103.8 + rng.uniform(-s, s), 1.35 + rng.uniform(-s, s)) for i, s in enumerate(spread)}
+    places |= {"same": places["0"], "edge": (103.8, 1.35 + math.degrees(999.9 / 6_371_000)), "pole": (10.0, 89.9999), "across": (-170.0, 89.9999)}
+    months = [dt.date(2022 + m // 12, m % 12 + 1, 1) for m in range(8, 30)]
+    sold = [(b, rng.choice(["4 ROOM"] * 9 + ["1 ROOM"]), rng.choice(months)) for b in places for _ in range(5)]
+    sold += [("7", "4 ROOM", dt.date(2023, 12, 1))] * 30 + [("pole", "2 ROOM", months[-2]), ("across", "2 ROOM", months[-1])]
+    rows = [fact_row(transaction_id=i, block=b, flat_type=t, month=m) for i, (b, t, m) in enumerate(sold)]
+    answers = [
+        (f"{b} TANNERY WALK, SINGAPORE", dt.datetime(2024, 1, 1), 200, json.dumps({"features": [{"geometry": {"coordinates": at}}]}))
+        for b, at in places.items()
+    ]
+    answers = spark.createDataFrame(answers, "query string, fetched_at timestamp, http_status int, response string")
+
+    def metres(a, b):
+        (x1, y1), (x2, y2) = (map(math.radians, places[p]) for p in (a, b))
+        half = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
+        return 2 * 6_371_000 * math.asin(math.sqrt(min(1.0, half)))
+
+    expected = {}
+    number = lambda m: 12 * m.year + m.month
+    for i, (b, kind, month) in enumerate(sold):
+        if month < dt.date(2024, 1, 1):
+            continue
+        prior = [(j, c, m) for j, (c, t, m) in enumerate(sold) if t == kind and 1 <= number(month) - number(m) <= 12]
+        near = sorted((d, -number(m), -j) for j, c, m in prior if (d := metres(b, c)) <= 1000)
+        expected |= {(i, rank): (-j, pytest.approx(d, abs=1e-6)) for rank, (d, _, j) in enumerate(near[:5], 1)}
+
+    tables = lambda: set(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), "flatledger", "*")))
+    before = tables()
+    found = located.comparable_sales(spark, facts_df(spark, rows), answers, dt.date(2024, 1, 1)).collect()
+    assert {(r["transaction_id"], r["rank"]): (r["comparable_id"], r["distance_m"]) for r in found} == expected
+    written = tables() - before
+    assert written and all(spark.read.parquet(t).count() <= len(sold) for t in written)
