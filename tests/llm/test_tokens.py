@@ -39,6 +39,15 @@ def test_encoder_equals_the_library(vocabulary):
         assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
 
 
+def test_words_with_punctuation_reuse_their_letters(vocabulary, monkeypatch):
+    ours, library, whole = WordEncoder(vocabulary), Tokenizer.from_file(vocabulary), []
+    encode = ours._whole
+    monkeypatch.setattr(ours, "_whole", lambda text: whole.append(text) or encode(text))
+    text = "House, house. Élan... house! boat, s. A&B e\u0301, boat,"
+    assert ours.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert whole == [",", ".", "...", "!", "A&B", "e\u0301,"]
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 17, 31])
 def test_packed_bits_round_trip_and_random_access(width):
     rng = np.random.default_rng(width)
