@@ -27,8 +27,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that an earlier one has."""
-    cut = suffix_array_dedup.trim_repeats(spark, docs, width=400)
+    """Documents without the passages of 250 bytes or more, some 50 short words, that an earlier one has."""
+    cut = suffix_array_dedup.trim_repeats(spark, docs, width=250)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -24,6 +24,16 @@ def test_a_large_source_is_cut_to_its_share(spark):
     assert all(3000 <= n < 3020 for n in words.values())
 
 
+def test_a_passage_of_over_fifty_words_is_cut_from_the_later_document(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, 51)
+    assert 250 <= len(passage.encode()) < 400
+    texts = [f"{sentence(rng, 60)} {i} {p} {i} {sentence(rng, 60)}" for i, p in enumerate((passage, passage, ""))]
+    docs = frame(spark, [(i, t, "en", "src0", len(t)) for i, t in enumerate(texts)])
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: texts[1].replace(f" {passage} ", ""), 2: texts[2]}
+
+
 def packed(spark, docs, folder):
     docs.write.parquet(os.path.join(folder, "documents.parquet"))
     return corpus_pipeline.run(spark, folder).collect()
